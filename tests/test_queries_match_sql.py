@@ -1,0 +1,44 @@
+"""Every query with a reference statement returns the statement's rows, on
+the regular tables and on the small tables full of NULLs and repeats."""
+
+from __future__ import annotations
+
+import inspect
+
+import pytest
+
+from starmart.plans import queries, queries_sql
+
+from conftest import assert_same_rows
+
+ORDERED = {"new_members_by_month_l2", "new_members_by_month_l0",
+           "membership_sales_trend_l2", "membership_sales_trend_l0"}
+
+
+def _pairs():
+    for name, fn in inspect.getmembers(queries, inspect.isfunction):
+        if fn.__module__ != queries.__name__ or name.startswith("_"):
+            continue
+        sql = getattr(queries_sql, f"{name.upper()}_SQL", None)
+        if sql is not None:
+            yield name, fn, sql
+
+
+PAIRS = list(_pairs())
+
+
+def test_every_query_has_a_statement():
+    names = {name for name, _, _ in PAIRS}
+    runners = {n for n, f in inspect.getmembers(queries, inspect.isfunction)
+               if f.__module__ == queries.__name__ and not n.startswith("_")}
+    assert runners == names
+
+
+@pytest.mark.parametrize("name,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
+def test_matches_sql_sf001(spark, sf001, name, fn, sql):
+    assert_same_rows(fn(spark, sf001), sql, sf001, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
+def test_matches_sql_odd(spark, odd, name, fn, sql):
+    assert_same_rows(fn(spark, odd), sql, odd, ordered=name in ORDERED)
