@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from ..plans.cleaning import clean_join_records
 from ..plans.dimensions import CURRENT_YEAR, membership_records, membership_versions
-from ..sources.sink import is_published
+from ..sources.sink import path_exists
 
 BASE_TYPE = "base_type"
 BATCH = "merge_batch"
@@ -60,7 +60,7 @@ def merge_membership_batch(spark: SparkSession, batch: DataFrame, batch_id: str,
     dimension stored at ``path``."""
     new = _stored_form(membership_records(clean_join_records(batch), membershiptype, promotion_2)
                        .withColumn(BATCH, F.lit(batch_id)))
-    exists = is_published(spark, path)
+    exists = path_exists(spark, path)
     if exists:
         stored = spark.read.parquet(path)
         # Types already holding this batch; bounded by the membership types.
