@@ -38,7 +38,7 @@ def format_amount(amount) -> Column:
     14 characters (``       123,457``) and shows 14 ``#`` characters when the
     rounded magnitude reaches ten billion.  NULL stays NULL.
     """
-    rounded = F.round(_col(amount).cast("decimal(38,4)"), 0)
+    rounded = F.round(_col(amount), 0)
     text = F.lpad(F.format_number(rounded, 0), AMOUNT_WIDTH, " ")
     return (F.when(rounded.isNull(), F.lit(None).cast("string"))
             .when(F.abs(rounded) >= F.lit(AMOUNT_OVERFLOW), F.lit("#" * AMOUNT_WIDTH))
