@@ -155,14 +155,19 @@ def dest_country_dim(dest_dim: DataFrame) -> DataFrame:
     return dest_dim.select(F.col("country").alias("dest_country")).distinct()
 
 
-def route_countries(routes_2: DataFrame, airports_2: DataFrame) -> DataFrame:
-    """Both endpoint countries of each route whose two airports exist."""
+def route_countries(routes_2: DataFrame, airports_2: DataFrame,
+                    keep: list[str] | None = None) -> DataFrame:
+    """Both endpoint countries of each route whose two airports exist, with
+    any ``keep`` route columns carried along."""
+    keep = keep or []
     countries = airports_2.select("airportid", "country")
-    src = countries.select(F.col("airportid").alias("sourceairportid"),
+    src = countries.select(F.col("airportid").alias("__src"),
                            F.col("country").alias("source_country"))
-    dst = countries.select(F.col("airportid").alias("destairportid"),
+    dst = countries.select(F.col("airportid").alias("__dst"),
                            F.col("country").alias("dest_country"))
-    return (routes_2.select("routeid", "sourceairportid", "destairportid")
-            .join(src, "sourceairportid")
-            .join(dst, "destairportid")
-            .select("routeid", "source_country", "dest_country"))
+    return (routes_2.select("routeid", *keep,
+                            F.col("sourceairportid").alias("__src_id"),
+                            F.col("destairportid").alias("__dst_id"))
+            .join(src, F.col("__src_id") == F.col("__src"))
+            .join(dst, F.col("__dst_id") == F.col("__dst"))
+            .select("routeid", *keep, "source_country", "dest_country"))

@@ -6,16 +6,19 @@ to the reports.  The ticket fact is the heavy one.  Its plan:
 1. routes are narrowed to known airlines and given both endpoint countries
    (route grain, joined against the fixed-size airline and airport tables);
 2. cleaned flights get their route context (flight grain);
-3. tickets join their flight on ``flightid`` -- this join also applies the
-   ticket cleaning rule, since only cleaned flights are present -- and are
-   summed per flight and passenger.  The aggregate reuses the join's
-   partitioning on ``flightid``, so it adds no shuffle;
-4. the pairs join passengers on ``passid``.  A shared guest account may hold
-   a large share of the tickets; adaptive execution splits that partition.
-
-The detail fact (level 0) is the result of step 4; the summary fact
-(level 2) regroups it by flight, age and nationality.  All measures are sums
-and counts, so the regrouping is exact.
+3. tickets are summed per flight and passenger before any join; partial
+   aggregation combines repeated tickets map-side, so a shared guest account
+   holding a large share of the tickets is reduced before the shuffle;
+4. the pairs join their flight context on ``flightid`` -- this join also
+   applies the ticket cleaning rule, since only cleaned flights are present
+   -- and their passenger on ``passid``.  Each join is followed by a new
+   shuffle, so adaptive execution is free to split a skewed partition (a
+   shuttle flight, the guest account).
+
+The detail fact (level 0) is the result of step 4.  The summary fact
+(level 2) regroups the pairs by flight, age and nationality before it meets
+the flight context.  All measures are sums and counts, so both levels hold
+the same totals.
 """
 
 from __future__ import annotations
@@ -75,11 +78,13 @@ def membership_fact_l2(fact_l0: DataFrame) -> DataFrame:
 
 
 def route_context(routes_2: DataFrame, airlines_2: DataFrame, airports_2: DataFrame) -> DataFrame:
-    """Routes of known airlines whose two airports exist, with both countries."""
+    """Routes of known airlines whose two airports exist, with both countries.
+
+    One pass over the routes: the airline filter and both airport lookups
+    are joins against fixed-size reference tables."""
     routes = semi_join(routes_2, "airlineid", airlines_2, "airlineid")
-    countries = route_countries(routes_2, airports_2)
-    return (routes.select("routeid", "airlineid", "sourceairportid", "destairportid")
-            .join(countries, "routeid"))
+    return route_countries(routes, airports_2, keep=["airlineid", "sourceairportid",
+                                                     "destairportid"])
 
 
 def flight_context(flights_2: DataFrame, routes_2: DataFrame, airlines_2: DataFrame,
@@ -90,7 +95,7 @@ def flight_context(flights_2: DataFrame, routes_2: DataFrame, airlines_2: DataFr
 
 
 FLIGHT_COLUMNS = ["flightid", "airlineid", "fare", "flightdate", "sourceairportid",
-                   "destairportid", "source_country", "dest_country"]
+                  "destairportid", "source_country", "dest_country"]
 
 
 def ticket_rows(tickets: DataFrame, flights: DataFrame, passengers_2: DataFrame) -> DataFrame:
@@ -102,44 +107,72 @@ def ticket_rows(tickets: DataFrame, flights: DataFrame, passengers_2: DataFrame)
             .join(passengers, "passid"))
 
 
+def ticket_pair_totals(tickets: DataFrame) -> DataFrame:
+    """Totals per flight and passenger: paid, tickets with a known payment,
+    and tickets.  Spark combines rows map-side before the shuffle, so a
+    passenger holding many tickets on one flight costs one row per task.
+    Works on a batch or on a stream."""
+    return tickets.groupBy("flightid", "passid").agg(
+        F.sum("totalpaid").alias("paid"),
+        F.count("totalpaid").alias("paid_tickets"),
+        F.count("passid").alias("tickets"))
+
+
+def _agent_profit(paid: str = "paid", paid_tickets: str = "paid_tickets"):
+    """Sum of ``totalpaid - fare`` over tickets with a known payment, from
+    totals: the fare is one per flight, so the sum is ``paid - fare * n``.
+    NULL when no payment is known or the fare is NULL."""
+    return F.when(F.col(paid_tickets) > 0, F.col(paid) - F.col("fare") * F.col(paid_tickets))
+
+
+def ticket_fact_rows(pairs: DataFrame, flights: DataFrame, passengers_2: DataFrame) -> DataFrame:
+    """Detail fact rows from :func:`ticket_pair_totals`: each pair joins its
+    flight context, then its passenger."""
+    passengers = passengers_2.select("passid", "age", "nationality")
+    joined = (pairs.join(flights.select(*FLIGHT_COLUMNS), "flightid")
+              .join(passengers, "passid"))
+    return joined.select(
+        "flightid", "airlineid", "passid", "age", "fare", F.col("flightdate").alias("dateid"),
+        "nationality", "sourceairportid", "destairportid",
+        F.col("paid").cast(PAID).alias("total_paid_ticket"),
+        _agent_profit().cast(PROFIT).alias("total_agent_profit"),
+        F.col("tickets").cast("bigint").alias("total_passengers"),
+        "source_country", "dest_country")
+
+
 def transaction_fact_l0(tickets: DataFrame, flights: DataFrame,
                         passengers_2: DataFrame) -> DataFrame:
     """Paid, agent profit and tickets per flight and passenger, with raw age,
     fare, date and countries.  ``flights`` is :func:`flight_context`."""
-    per_pair = (tickets.select("flightid", "passid", "totalpaid")
-                .join(flights.select(*FLIGHT_COLUMNS), "flightid")
-                .groupBy("passid", *FLIGHT_COLUMNS)
-                .agg(F.sum("totalpaid").alias("total_paid_ticket"),
-                     F.sum(F.col("totalpaid") - F.col("fare")).alias("total_agent_profit"),
-                     F.count("passid").alias("total_passengers")))
+    return ticket_fact_rows(ticket_pair_totals(tickets), flights, passengers_2)
+
+
+def transaction_fact_l2(tickets: DataFrame, flights: DataFrame,
+                        passengers_2: DataFrame) -> DataFrame:
+    """Totals per flight, passenger age and nationality, with the date as a
+    ``DDMMYYYY`` key and age, class and flight-type codes.
+
+    Pair totals meet the passengers first and are regrouped on the narrow
+    key ``(flight, age, nationality)``; only the regrouped rows meet the
+    flight context.  The class compares the group's summed payment with the
+    fare.  Age is dropped without regrouping, so rows may repeat.
+    """
     passengers = passengers_2.select("passid", "age", "nationality")
-    return (per_pair.join(passengers, "passid")
-            .select("flightid", "airlineid", "passid", "age", "fare",
-                    F.col("flightdate").alias("dateid"), "nationality",
-                    "sourceairportid", "destairportid",
-                    F.col("total_paid_ticket").cast(PAID).alias("total_paid_ticket"),
-                    F.col("total_agent_profit").cast(PROFIT).alias("total_agent_profit"),
-                    "total_passengers", "source_country", "dest_country"))
-
-
-def transaction_fact_l2(fact_l0: DataFrame) -> DataFrame:
-    """The detail fact regrouped by flight, age and nationality, with the date
-    as a ``DDMMYYYY`` key and age, class and flight-type codes.  The class
-    compares the group's summed payment with the fare; age is dropped
-    without regrouping, so rows may repeat."""
-    grouped = fact_l0.groupBy(
-        "flightid", "airlineid", "fare", "dateid", "age", "nationality",
-        "sourceairportid", "destairportid", "source_country", "dest_country").agg(
-        F.sum("total_paid_ticket").cast(PAID).alias("total_paid_ticket"),
-        F.sum("total_agent_profit").cast(PROFIT).alias("total_agent_profit"),
-        F.sum(F.col("age").cast("bigint") * F.col("total_passengers")).alias("total_flight_ages"),
-        F.sum("total_passengers").cast("bigint").alias("total_passengers"))
-    return grouped.select(
-        "flightid", "airlineid", date_key("dateid").alias("dateid"),
+    groups = (ticket_pair_totals(tickets).join(passengers, "passid")
+              .groupBy("flightid", "age", "nationality")
+              .agg(F.sum("paid").alias("paid"),
+                   F.sum("paid_tickets").alias("paid_tickets"),
+                   F.sum("tickets").alias("tickets"),
+                   F.sum(F.col("age").cast("bigint") * F.col("tickets")).alias("ages")))
+    joined = groups.join(flights.select(*FLIGHT_COLUMNS), "flightid")
+    paid = F.col("paid").cast(PAID)
+    return joined.select(
+        "flightid", "airlineid", date_key("flightdate").alias("dateid"),
         age_category("age").alias("categoryid"),
-        fare_class("total_paid_ticket", "fare").alias("classid"),
+        fare_class(paid, "fare").alias("classid"),
         flight_type("source_country", "dest_country").alias("flighttypeid"),
         "sourceairportid", "destairportid", "nationality",
-        "total_paid_ticket", "total_agent_profit",
-        F.col("total_flight_ages").cast("bigint").alias("total_flight_ages"),
-        "total_passengers")
+        paid.alias("total_paid_ticket"),
+        _agent_profit().cast(PROFIT).alias("total_agent_profit"),
+        F.col("ages").cast("bigint").alias("total_flight_ages"),
+        F.col("tickets").cast("bigint").alias("total_passengers"))

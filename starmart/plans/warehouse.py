@@ -154,7 +154,8 @@ class Warehouse:
 
     @cached_property
     def transaction_fact_l2(self) -> DataFrame:
-        return facts.transaction_fact_l2(self.transaction_fact_l0)
+        return facts.transaction_fact_l2(self.fact_tickets(), self.flight_context,
+                                         self.passengers_2)
 
     @cached_property
     def ticket_rows(self) -> DataFrame:
