@@ -58,5 +58,15 @@ def append_rows(df: DataFrame, other: DataFrame) -> DataFrame:
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple],
                   schema: T.StructType | str) -> DataFrame:
-    """A typed table of constant rows, such as a code table."""
-    return spark.createDataFrame(list(rows), schema)
+    """A typed table of constant rows, such as a code table.
+
+    The rows are an inline expression over a one-row range rather than a
+    scan of driver data, so the planner knows the table is tiny and
+    broadcasts it into joins instead of shuffling the other side."""
+    struct = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                       for f in struct.fields])
+    values = F.array(*[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
+                                  for v, f in zip(row, struct.fields)]) for row in rows])
+    return spark.range(1).select(F.inline(values))

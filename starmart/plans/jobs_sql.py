@@ -1,0 +1,145 @@
+"""Reference SQL of the job summaries, in DuckDB's dialect.
+
+Each job publishes tables and returns their row counts (or, for the level
+reconciliation, additive totals).  These statements state those summaries
+over the raw tables, using the statements of :mod:`.queries_sql` for the
+tables the jobs publish.
+"""
+
+from __future__ import annotations
+
+from . import queries_sql as q
+
+_VIEWS = """
+WITH {ctes}
+""".format(ctes=q._CTES.strip())
+
+
+def _count_union(label: str, pairs: list[tuple[str, str]]) -> str:
+    parts = [f"SELECT '{name}' AS {label}, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+             for name, sql in pairs]
+    return "\nUNION ALL\n".join(parts)
+
+
+SOURCE_TABLES = ["airports", "airlines", "aircrafts", "airline_services", "provides",
+                 "membershiptype", "promotion", "routes", "flights", "passengers", "tickets",
+                 "membershipjoinrecords"]
+
+LOAD_SOURCES_SQL = _count_union("table_name", [(t, f"SELECT * FROM {t}") for t in SOURCE_TABLES])
+
+_AUDITS = [
+    ("wake_category", q.AUDIT_WAKE_CATEGORY_SQL),
+    ("aircraft_model_missing", q.AUDIT_MISSING_AIRCRAFT_MODEL_SQL),
+    ("fare_negative", q.AUDIT_NEGATIVE_FARES_SQL),
+    ("aircraft_orphan", q.AUDIT_ORPHAN_FLIGHT_AIRCRAFT_SQL),
+    ("flight_orphan", q.AUDIT_ORPHAN_TICKET_FLIGHTS_SQL),
+    ("age_negative", q.AUDIT_NEGATIVE_AGES_SQL),
+    ("distance_negative", q.AUDIT_NEGATIVE_DISTANCES_SQL),
+    ("airline_id_negative", q.AUDIT_NEGATIVE_AIRLINE_IDS_SQL),
+    ("airline_country_unknown", q.AUDIT_UNKNOWN_AIRLINE_COUNTRY_SQL),
+    ("airport_duplicates", q.AUDIT_DUPLICATE_AIRPORTS_SQL),
+    ("airport_named", q.AUDIT_AIRPORT_BY_NAME_SQL),
+    ("airline_iatacode_missing", "SELECT * FROM airlines WHERE iatacode IS NULL"),
+    ("airline_icao_missing", "SELECT * FROM airlines WHERE icao IS NULL"),
+    ("airline_callsign_missing", "SELECT * FROM airlines WHERE callsign IS NULL"),
+    ("airport_iata_faacode_missing", "SELECT * FROM airports WHERE iata_faacode IS NULL"),
+    ("airport_icao_missing", "SELECT * FROM airports WHERE icao IS NULL"),
+]
+AUDIT_SOURCES_SQL = _count_union("check_name", _AUDITS).replace(
+    "AS row_count", "AS offending")
+
+_CLEANED = [(f"{t}_2", t) for t in ["airports", "airlines", "routes", "aircrafts", "flights",
+                                    "passengers", "tickets", "airline_services", "provides",
+                                    "promotion", "membershiptype", "membershipjoinrecords"]]
+CLEAN_SOURCES_SQL = _VIEWS + "\nUNION ALL\n".join(
+    f"SELECT '{cleaned}' AS table_name, (SELECT CAST(count(*) AS BIGINT) FROM {raw}) AS rows_in, "
+    f"(SELECT CAST(count(*) AS BIGINT) FROM {cleaned}) AS rows_out"
+    for cleaned, raw in _CLEANED)
+
+_LITERAL_COUNTS = {"age_category_dim_2": 4, "flight_type_dim_2": 2, "flight_class_dim_2": 3}
+
+_L2_TABLES = [
+    ("source_airports_dim_2", q.DIM_SOURCE_AIRPORT_SQL),
+    ("destin_airports_dim_2", q.DIM_DEST_AIRPORT_SQL),
+    ("airline_services_dim_2", "SELECT * FROM airline_services"),
+    ("airline_service_bridge_2", q.BRIDGE_AIRLINE_SERVICE_SQL),
+    ("airport_dim_2", q.DIM_AIRPORT_SQL),
+    ("airline_dim_2", q.DIM_AIRLINE_SQL),
+    ("route_fact_2", q.FACT_ROUTE_L2_SQL),
+    ("membership_type_scd_dim_2", q.DIM_MEMBERSHIP_SCD_SQL),
+    ("age_category_dim_2", "VALUES (1), (2), (3), (4)"),
+    ("flight_type_dim_2", "VALUES (1), (2)"),
+    ("flight_class_dim_2", "VALUES (1), (2), (3)"),
+    ("membership_type_dim_2", q.DIM_MEMBERSHIP_TYPE_SQL),
+    ("passenger_nationality_dim_2", q.DIM_NATIONALITY_SQL),
+    ("membership_sales_fact_2", q.FACT_MEMBERSHIP_L2_SQL),
+    ("flight_dim_2", q.DIM_FLIGHT_SQL),
+    ("flight_date_dim_2", q.DIM_FLIGHT_DATE_L2_SQL),
+    ("transaction_fact_2", q.FACT_TRANSACTION_L2_SQL),
+]
+_L0_TABLES = [
+    ("route_dim", q.DIM_ROUTE_SQL),
+    ("source_airports_dim", q.DIM_SOURCE_AIRPORT_SQL),
+    ("destin_airports_dim", q.DIM_DEST_AIRPORT_SQL),
+    ("airline_services_dim", "SELECT * FROM airline_services"),
+    ("airline_service_bridge", q.BRIDGE_AIRLINE_SERVICE_SQL),
+    ("airline_dim", q.DIM_AIRLINE_SQL),
+    ("route_fact", q.FACT_ROUTE_L0_SQL),
+    ("membership_type_scd_dim", q.DIM_MEMBERSHIP_SCD_SQL),
+    ("passenger_dim", q.DIM_PASSENGER_SQL),
+    ("membership_sales_fact", q.FACT_MEMBERSHIP_L0_SQL),
+    ("flight_dim", q.DIM_FLIGHT_SQL),
+    ("passenger_nationality_dim", q.DIM_NATIONALITY_SQL),
+    ("flight_date_dim", q.DIM_FLIGHT_DATE_L0_SQL),
+    ("source_country_dim", q.DIM_SOURCE_COUNTRY_SQL),
+    ("destination_country_dim", q.DIM_DEST_COUNTRY_SQL),
+    ("transaction_fact", q.FACT_TRANSACTION_L0_SQL),
+]
+_REPORTS = [
+    ("top_airports_by_age_l2", q.TOP_AIRPORTS_BY_AGE_L2_SQL),
+    ("new_members_by_month_l2", q.NEW_MEMBERS_BY_MONTH_L2_SQL),
+    ("agent_profit_cube_l2", q.AGENT_PROFIT_CUBE_L2_SQL),
+    ("airport_airline_profit_l2", q.AIRPORT_AIRLINE_PROFIT_L2_SQL),
+    ("membership_sales_trend_l2", q.MEMBERSHIP_SALES_TREND_L2_SQL),
+    ("city_route_rank_l2", q.CITY_ROUTE_RANK_L2_SQL),
+    ("route_cube_l2", q.ROUTE_CUBE_L2_SQL),
+    ("passenger_age_rollup_l2", q.PASSENGER_AGE_ROLLUP_L2_SQL),
+    ("top_airports_by_age_l0", q.TOP_AIRPORTS_BY_AGE_L0_SQL),
+    ("new_members_by_month_l0", q.NEW_MEMBERS_BY_MONTH_L0_SQL),
+    ("agent_profit_cube_l0", q.AGENT_PROFIT_CUBE_L0_SQL),
+    ("airport_airline_profit_l0", q.AIRPORT_AIRLINE_PROFIT_L0_SQL),
+    ("membership_sales_trend_l0", q.MEMBERSHIP_SALES_TREND_L0_SQL),
+    ("city_route_rank_l0", q.CITY_ROUTE_RANK_L0_SQL),
+    ("route_cube_l0", q.ROUTE_CUBE_L0_SQL),
+    ("passenger_age_rollup_l0", q.PASSENGER_AGE_ROLLUP_L0_SQL),
+]
+
+BUILD_WAREHOUSE_L2_SQL = _count_union("table_name", _L2_TABLES)
+BUILD_WAREHOUSE_L0_SQL = _count_union("table_name", _L0_TABLES)
+RUN_REPORTS_SQL = _count_union("report_name", _REPORTS)
+REFRESH_WAREHOUSE_SQL = (
+    f"SELECT table_name, rows_out AS row_count FROM ({CLEAN_SOURCES_SQL})\nUNION ALL\n"
+    f"{BUILD_WAREHOUSE_L2_SQL}\nUNION ALL\n{BUILD_WAREHOUSE_L0_SQL}\nUNION ALL\n"
+    f"{_count_union('table_name', _REPORTS)}")
+
+_TOTAL = "CAST(coalesce(sum({c}), 0) AS DECIMAL(38,4))"
+
+
+def _measure(name: str, l2: str, l0: str, column: str, order: int) -> str:
+    return (f"SELECT {order} AS ord, '{name}' AS measure, "
+            f"(SELECT {_TOTAL.format(c=column)} FROM {l2}) AS l2_total, "
+            f"(SELECT {_TOTAL.format(c=column)} FROM {l0}) AS l0_total")
+
+
+RECONCILE_LEVELS_SQL = _VIEWS + """
+SELECT measure, l2_total, l0_total, l2_total = l0_total AS agree FROM (
+""" + "\nUNION ALL\n".join([
+    _measure("paid", "transaction_fact_2", "transaction_fact", "total_paid_ticket", 1),
+    _measure("profit", "transaction_fact_2", "transaction_fact", "total_agent_profit", 2),
+    _measure("tickets", "transaction_fact_2", "transaction_fact", "total_passengers", 3),
+    _measure("members", "membership_sales_fact_2", "membership_sales_fact", "total_members", 4),
+    _measure("membership_sales", "membership_sales_fact_2", "membership_sales_fact",
+             "total_membershipsales", 5),
+    _measure("routes", "route_fact_2", "route_fact", "total_number_of_routes", 6),
+    _measure("distance", "route_fact_2", "route_fact", "total_distance", 7),
+]) + "\n) ORDER BY ord"

@@ -1,0 +1,40 @@
+"""Job summaries equal their reference statements."""
+
+from __future__ import annotations
+
+import pytest
+
+from starmart.plans import jobs, jobs_sql, queries_sql
+from starmart.streaming import runs
+
+from conftest import assert_same_rows
+
+FAST = [
+    (jobs.load_sources_run, jobs_sql.LOAD_SOURCES_SQL),
+    (jobs.audit_sources_run, jobs_sql.AUDIT_SOURCES_SQL),
+    (jobs.clean_sources_run, jobs_sql.CLEAN_SOURCES_SQL),
+    (jobs.reconcile_levels_run, jobs_sql.RECONCILE_LEVELS_SQL),
+]
+HEAVY = [
+    (jobs.refresh_warehouse_run, jobs_sql.REFRESH_WAREHOUSE_SQL),
+    (runs.stream_ticket_fact_l0_run, queries_sql.FACT_TRANSACTION_L0_SQL),
+    (runs.stream_membership_fact_l0_run, queries_sql.FACT_MEMBERSHIP_L0_SQL),
+    (runs.upsert_membership_scd_run, queries_sql.DIM_MEMBERSHIP_SCD_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", FAST, ids=[f.__name__ for f, _ in FAST])
+def test_job_summary_sf001(spark, sf001, fn, sql):
+    assert_same_rows(fn(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize("fn,sql", FAST + HEAVY, ids=[f.__name__ for f, _ in FAST + HEAVY])
+def test_job_summary_odd(spark, odd, fn, sql):
+    assert_same_rows(fn(spark, odd), sql, odd)
+
+
+def test_build_and_report_counts(spark, sf0001, scratch):
+    jobs.clean_sources(spark, sf0001, scratch)
+    assert_same_rows(jobs.build_warehouse_l2(spark, scratch), jobs_sql.BUILD_WAREHOUSE_L2_SQL, sf0001)
+    assert_same_rows(jobs.build_warehouse_l0(spark, scratch), jobs_sql.BUILD_WAREHOUSE_L0_SQL, sf0001)
+    assert_same_rows(jobs.run_reports(spark, scratch), jobs_sql.RUN_REPORTS_SQL, sf0001)
