@@ -357,3 +357,11 @@ def passenger_age_rollup_corrected(spark: SparkSession, source_dir: str) -> Data
     wh = _wh(spark, source_dir)
     return reports.passenger_age_rollup_corrected(wh.ticket_rows, wh.source_airports,
                                                   wh.dest_airports)
+
+
+def service_route_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Routes allocated to services through the airline-service bridge."""
+    wh = _wh(spark, source_dir)
+    return reports.service_route_share(
+        wh.route_fact_l2, dimensions.airline_dim(wh.airlines_2, wh.provides_2), wh.provides_2,
+        wh.airline_services_2)

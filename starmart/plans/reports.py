@@ -372,3 +372,32 @@ def passenger_age_rollup_corrected(tickets: DataFrame, source_dim: DataFrame,
         F.col("age").cast("bigint").alias("ages"),
         F.col("age").isNotNull().cast("bigint").alias("tickets"))
     return _age_rollup(rows, AGE_CATEGORIES, null_type_any=False)
+
+
+# --- routes shared across services ------------------------------------------
+
+def service_route_share(route_fact: DataFrame, airline_dim: DataFrame,
+                        bridge: DataFrame, services: DataFrame) -> DataFrame:
+    """Routes allocated to the services airlines offer, through the bridge.
+
+    Each bridge row of an airline carries the airline's weight factor (one
+    over its bridge rows), so an airline's routes are split evenly over its
+    bridge rows and the service totals add up to the routes of the airlines
+    in the dimension, without counting a route once per service.  A NULL or
+    unknown service keeps its share as its own row.  Routes are summed per
+    airline before they meet the bridge.
+    """
+    per_airline = route_fact.groupBy("airlineid").agg(
+        F.sum("total_number_of_routes").alias("routes"))
+    weighted = (bridge.select("airlineid", "serviceid")
+                .join(airline_dim.select("airlineid", "weight_factor"), "airlineid")
+                .join(per_airline, "airlineid")
+                .groupBy("serviceid")
+                .agg(F.sum(F.col("routes") * F.col("weight_factor")).alias("weighted_routes"),
+                     F.countDistinct("airlineid").alias("airlines")))
+    names = services.select("serviceid", F.col("name").alias("service_name"))
+    return (weighted.join(names, weighted["serviceid"].eqNullSafe(names["serviceid"]), "left")
+            .select(weighted["serviceid"], "service_name", "weighted_routes",
+                    F.col("airlines").cast("bigint").alias("airlines"))
+            .orderBy(F.col("weighted_routes").desc_nulls_last(),
+                     weighted["serviceid"].asc_nulls_last()))

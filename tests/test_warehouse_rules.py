@@ -159,3 +159,21 @@ def test_detail_profit_cube_calls_economy_first_class(spark):
         "Economy Class", "Business Class", "Any Class"}
     assert classes(queries.agent_profit_cube_l2(spark, src)) == {
         "Economy Class", "Business Class", "Any Class"}
+
+
+def test_service_route_share_adds_up_to_routes(spark, sf001):
+    shares = queries.service_route_share(spark, sf001).collect()
+    routes = queries.fact_route_l2(spark, sf001)
+    airlines = {r.airlineid for r in queries.dim_airline(spark, sf001).collect()}
+    expected = sum(r.total_number_of_routes for r in routes.collect() if r.airlineid in airlines)
+    assert abs(sum(r.weighted_routes for r in shares) - expected) < 1e-6
+    src = write_sources(spark, {
+        "airlines": [(10, "Two Services", None, None, None, "X", "Y"),
+                     (11, "One Service", None, None, None, "X", "Y")],
+        "provides": [(10, 9), (10, 10), (11, 10)],
+        "routes": [(1, 10, 1, 2, D("1.00"), D("1.00")), (2, 10, 2, 1, D("1.00"), D("1.00")),
+                   (3, 11, 1, 3, D("1.00"), D("1.00"))],
+    })
+    got = {r.serviceid: (r.weighted_routes, r.airlines)
+           for r in queries.service_route_share(spark, src).collect()}
+    assert got == {9: (1.0, 1), 10: (2.0, 2)}
