@@ -140,14 +140,15 @@ def ticket_fact_rows(pairs: DataFrame, flights: DataFrame, passengers_2: DataFra
         "source_country", "dest_country")
 
 
-def transaction_fact_l0(tickets: DataFrame, flights: DataFrame,
+def transaction_fact_l0(pairs: DataFrame, flights: DataFrame,
                         passengers_2: DataFrame) -> DataFrame:
     """Paid, agent profit and tickets per flight and passenger, with raw age,
-    fare, date and countries.  ``flights`` is :func:`flight_context`."""
-    return ticket_fact_rows(ticket_pair_totals(tickets), flights, passengers_2)
+    fare, date and countries.  ``pairs`` is :func:`ticket_pair_totals` and
+    ``flights`` is :func:`flight_context`."""
+    return ticket_fact_rows(pairs, flights, passengers_2)
 
 
-def transaction_fact_l2(tickets: DataFrame, flights: DataFrame,
+def transaction_fact_l2(pairs: DataFrame, flights: DataFrame,
                         passengers_2: DataFrame) -> DataFrame:
     """Totals per flight, passenger age and nationality, with the date as a
     ``DDMMYYYY`` key and age, class and flight-type codes.
@@ -158,7 +159,7 @@ def transaction_fact_l2(tickets: DataFrame, flights: DataFrame,
     fare.  Age is dropped without regrouping, so rows may repeat.
     """
     passengers = passengers_2.select("passid", "age", "nationality")
-    groups = (ticket_pair_totals(tickets).join(passengers, "passid")
+    groups = (pairs.join(passengers, "passid")
               .groupBy("flightid", "age", "nationality")
               .agg(F.sum("paid").alias("paid"),
                    F.sum("paid_tickets").alias("paid_tickets"),

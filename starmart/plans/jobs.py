@@ -140,12 +140,22 @@ def clean_sources(spark: SparkSession, source_dir: str, root: str,
     return spark.createDataFrame(rows, "table_name string, rows_in bigint, rows_out bigint")
 
 
-def read_cleaned(spark: SparkSession, root: str) -> Warehouse:
-    """A warehouse over the cleaned tables stored under ``root``."""
+def read_cleaned(spark: SparkSession, root: str, resume: bool = False) -> Warehouse:
+    """A warehouse over the cleaned tables stored under ``root``.
+
+    The ticket totals per flight and passenger feed both ticket facts; they
+    are stored under ``root/intermediate`` and read back.  In a resumed run
+    (such as :func:`refresh_warehouse`) the second level reuses the stored
+    totals, so both levels share one pass over the tickets, the largest
+    table.  The intermediate table is not part of either star."""
     clean_root = join_path(root, "clean")
     tables = {name: read_table(spark, join_path(clean_root, name))
               for name in CLEANED_TABLES.values()}
-    return Warehouse.from_cleaned(spark, tables)
+    wh = Warehouse.from_cleaned(spark, tables)
+    pairs = publish(spark, wh.ticket_pairs, join_path(root, "intermediate"), "ticket_pairs",
+                    resume=resume)
+    wh.__dict__["ticket_pairs"] = pairs
+    return wh
 
 
 # --- build -----------------------------------------------------------------------
@@ -198,14 +208,14 @@ def warehouse_l0_tables(wh: Warehouse) -> dict[str, Callable[[], DataFrame]]:
 
 def build_warehouse_l2(spark: SparkSession, root: str, resume: bool = False) -> DataFrame:
     """Publish the summary star from the cleaned tables stored under ``root``."""
-    wh = read_cleaned(spark, root)
+    wh = read_cleaned(spark, root, resume)
     rows = _publish_all(spark, warehouse_l2_tables(wh), join_path(root, "warehouse"), resume)
     return _counts(spark, rows)
 
 
 def build_warehouse_l0(spark: SparkSession, root: str, resume: bool = False) -> DataFrame:
     """Publish the detail star from the cleaned tables stored under ``root``."""
-    wh = read_cleaned(spark, root)
+    wh = read_cleaned(spark, root, resume)
     rows = _publish_all(spark, warehouse_l0_tables(wh), join_path(root, "warehouse"), resume)
     return _counts(spark, rows)
 

@@ -147,14 +147,20 @@ class Warehouse:
         return facts.flight_context(self.flights_2, self.routes_2, self.airlines_2,
                                     self.airports_2)
 
+    @cached_property
+    def ticket_pairs(self) -> DataFrame:
+        """Ticket totals per flight and passenger, the input of both ticket
+        facts; a job may store it once and set it here for both levels."""
+        return facts.ticket_pair_totals(self.fact_tickets())
+
     @cached_property
     def transaction_fact_l0(self) -> DataFrame:
-        return facts.transaction_fact_l0(self.fact_tickets(), self.flight_context,
+        return facts.transaction_fact_l0(self.ticket_pairs, self.flight_context,
                                          self.passengers_2)
 
     @cached_property
     def transaction_fact_l2(self) -> DataFrame:
-        return facts.transaction_fact_l2(self.fact_tickets(), self.flight_context,
+        return facts.transaction_fact_l2(self.ticket_pairs, self.flight_context,
                                          self.passengers_2)
 
     @cached_property
