@@ -125,3 +125,59 @@ def test_cube_sets_are_all_subsets():
     sets = cube_sets(["y"], ["a", "b"])
     assert sorted(map(tuple, sets)) == sorted(
         tuple(["y"] + list(c)) for n in range(3) for c in itertools.combinations(["a", "b"], n))
+
+
+def test_table_changes_and_literal_tables(spark):
+    from pyspark.sql import types as T
+
+    from starmart.operators import add_column, append_rows, literal_table, rename_column
+
+    codes = literal_table(spark, [(1, "Child"), (2, "Teenager")], "id int, name string")
+    assert [tuple(r) for r in codes.collect()] == [(1, "Child"), (2, "Teenager")]
+    assert literal_table(spark, [], "id int").count() == 0
+    grown = append_rows(codes, spark.createDataFrame([(3, "Adult")], "a long, b string"))
+    assert grown.schema.simpleString() == codes.schema.simpleString() and grown.count() == 3
+    added = add_column(codes, "extra", T.DecimalType(4, 2))
+    assert added.schema["extra"].dataType == T.DecimalType(4, 2)
+    assert all(r.extra is None for r in added.collect())
+    assert rename_column(codes, "id", "categoryid").columns == ["categoryid", "name"]
+
+
+def test_semi_join_and_role_projection(spark):
+    from starmart.operators import role_playing, semi_join
+
+    child = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k long")
+    parent = spark.createDataFrame([(1,), (1,), (None,)], "k long")
+    assert [r.k for r in semi_join(child, "k", parent, "k").collect()] == [1, 1]
+    dim = spark.createDataFrame([(7, "X", "Y")], "id long, city string, country string")
+    assert role_playing(dim, "id", "s_", ["city", "country"]).columns == [
+        "s_key", "s_city", "s_country"]
+
+
+def test_ratio_and_dense_rank(spark):
+    from starmart.operators import rank_desc, ratio
+
+    df = spark.createDataFrame([("a", "x", 5, 2), ("a", "y", 5, 0), ("a", "z", 3, 1),
+                                ("b", "w", 1, 1)], "p string, c string, n int, d int")
+    out = {r.c: (r.q, r.r) for r in df.select(
+        "c", ratio("n", "d").alias("q"), rank_desc("n", ["p"], dense=True).alias("r")).collect()}
+    assert out == {"x": (2.5, 1), "y": (None, 1), "z": (3.0, 2), "w": (1.0, 1)}
+
+
+def test_labels_and_date_keys(spark):
+    import datetime as dt
+
+    from starmart.functions import code_label, date_from_key, date_key
+    from starmart.operators import label
+
+    df = spark.createDataFrame([(1,), (2,), (None,)], "c int")
+    names = [r[0] for r in df.select(code_label("c", [(1, "One")], "Other")).collect()]
+    assert names == ["One", "Other", "Other"]
+    cube = aggregate_grouping_sets(df, cube_sets([], ["c"]), [Measure("n", "count", "c")])
+    labels = sorted((r[0] or "") for r in cube.select(label("c", "Any")).collect())
+    assert labels == ["", "1", "2", "Any"]
+    dates = spark.createDataFrame([(dt.date(2011, 3, 5),)], "d date")
+    key = dates.select(date_key("d").alias("k")).first().k
+    assert key == "05032011"
+    back = dates.select(date_from_key(date_key("d")).alias("d")).first().d
+    assert back == dt.date(2011, 3, 5)
