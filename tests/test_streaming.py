@@ -50,7 +50,7 @@ def test_ticket_stream_equals_batch_fact_across_a_restart(spark, sf0001, tmp_pat
 
     def run():
         q = maintain_ticket_fact(spark, _stream(spark, str(incoming), "tickets"),
-                                 wh.flight_context, wh.passengers_2, fact, ckpt, buckets=8)
+                                 wh.flight_context, wh.passengers_2, fact, ckpt)
         q.awaitTermination()
 
     run()
@@ -69,7 +69,7 @@ def test_membership_stream_equals_batch_fact(spark, sf0001, tmp_path):
     fact = str(tmp_path / "fact")
     q = maintain_membership_fact(spark, _stream(spark, str(incoming), "membershipjoinrecords"),
                                  wh.membershiptype_2, wh.promotion_2, wh.passengers_2, fact,
-                                 str(tmp_path / "ckpt"), buckets=8)
+                                 str(tmp_path / "ckpt"))
     q.awaitTermination()
     assert _bag(read_upserted(spark, fact)) == _bag(queries.fact_membership_l0(spark, sf0001))
 
