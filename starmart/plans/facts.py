@@ -51,6 +51,30 @@ def route_fact(airlines_2: DataFrame, routes_2: DataFrame, detail: bool) -> Data
         F.sum("distance").alias("total_distance"))
 
 
+def route_month_fact(airlines_2: DataFrame, routes_2: DataFrame, flights_2: DataFrame,
+                     tickets: DataFrame) -> DataFrame:
+    """Flights, tickets and payments per airline, airport pair and flight
+    month (the first day of the month; NULL for an undated flight).
+
+    Tickets are counted per flight before they meet the flights, so that
+    join has one row per flight on each side however crowded a flight is;
+    it also keeps only tickets of cleaned flights.  A flight with no ticket
+    counts with zero tickets.  Routes of unknown airlines drop out, as in
+    the route fact, which this one refines by the month."""
+    routes = semi_join(routes_2, "airlineid", airlines_2, "airlineid").select(
+        "routeid", "airlineid", "sourceairportid", "destairportid")
+    per_flight = tickets.groupBy("flightid").agg(
+        F.count(F.lit(1)).alias("tickets"), F.sum("totalpaid").alias("paid"))
+    flights = (flights_2.select("flightid", "routeid",
+                                F.trunc("flightdate", "month").alias("flight_month"))
+               .join(routes, "routeid")
+               .join(per_flight, "flightid", "left"))
+    return flights.groupBy("airlineid", "sourceairportid", "destairportid", "flight_month").agg(
+        F.count("flightid").alias("flights"),
+        F.coalesce(F.sum("tickets"), F.lit(0)).cast("bigint").alias("tickets"),
+        F.sum("paid").cast(PAID).alias("total_paid"))
+
+
 def membership_fact_l0(records_2: DataFrame, membershiptype: DataFrame,
                        passengers_2: DataFrame, promotion_2: DataFrame) -> DataFrame:
     """New members and discounted fees per type, passenger, age and join date.

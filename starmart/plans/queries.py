@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions import age_category, fare_class, flight_type
 from ..operators import quality
-from . import dimensions, reports
+from . import dimensions, facts, reports
 from .cleaning import WAKE_CATEGORIES
 from .warehouse import Warehouse
 
@@ -365,3 +365,14 @@ def service_route_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.service_route_share(
         wh.route_fact_l2, dimensions.airline_dim(wh.airlines_2, wh.provides_2), wh.provides_2,
         wh.airline_services_2)
+
+
+def route_fact_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Route usage per airline, airport pair and flight month."""
+    wh = _wh(spark, source_dir)
+    return facts.route_month_fact(wh.airlines_2, wh.routes_2, wh.flights_2, wh.fact_tickets())
+
+
+def current_members_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current members per membership type from the versioned dimension."""
+    return reports.current_members_by_type(_wh(spark, source_dir).membership_scd)

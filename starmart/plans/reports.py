@@ -401,3 +401,27 @@ def service_route_share(route_fact: DataFrame, airline_dim: DataFrame,
                     F.col("airlines").cast("bigint").alias("airlines"))
             .orderBy(F.col("weighted_routes").desc_nulls_last(),
                      weighted["serviceid"].asc_nulls_last()))
+
+
+# --- current members ----------------------------------------------------------
+
+def current_members_by_type(scd_dim: DataFrame) -> DataFrame:
+    """Current members per membership type, from the versioned dimension.
+
+    A version key is its type, ``_`` and a version number; the versions of
+    a type are rolled up to the type.  Only current rows (flag ``Y``) count.
+    Per type: its name, current member rows, distinct current passengers,
+    the versions they hold and their discounted fees.  Most members first.
+    """
+    current = scd_dim.where(F.col("current_flag") == "Y").select(
+        F.regexp_replace("membershiptypeid", "_[0-9]+$", "").alias("membershiptypeid"),
+        F.col("membershiptypeid").alias("version_key"), "membershipname", "passid", "fee")
+    per_type = current.groupBy("membershiptypeid", "membershipname").agg(
+        F.count(F.lit(1)).alias("current_members"),
+        F.countDistinct("passid").alias("current_passengers"),
+        F.countDistinct("version_key").alias("versions"),
+        F.sum("fee").cast(T.DecimalType(28, 4)).alias("current_fees"))
+    return (per_type.select("membershiptypeid", "membershipname", "current_members",
+                            F.col("current_passengers").cast("bigint").alias("current_passengers"),
+                            F.col("versions").cast("bigint").alias("versions"), "current_fees")
+            .orderBy(F.col("current_members").desc(), F.col("membershiptypeid").asc()))

@@ -12,7 +12,8 @@ from starmart.plans import queries, queries_sql
 from conftest import assert_same_rows
 
 ORDERED = {"new_members_by_month_l2", "new_members_by_month_l0",
-           "membership_sales_trend_l2", "membership_sales_trend_l0"}
+           "membership_sales_trend_l2", "membership_sales_trend_l0",
+           "current_members_by_type"}
 
 
 def _pairs():

@@ -177,3 +177,39 @@ def test_service_route_share_adds_up_to_routes(spark, sf001):
     got = {r.serviceid: (r.weighted_routes, r.airlines)
            for r in queries.service_route_share(spark, src).collect()}
     assert got == {9: (1.0, 1), 10: (2.0, 2)}
+
+
+def test_route_fact_by_month_counts_every_cleaned_flight(spark):
+    src = write_sources(spark, {
+        "airlines": [(10, "A", None, None, None, "X", "Y")],
+        "routes": [(1, 10, 1, 2, D("1.00"), D("1.00")), (2, 99, 1, 3, D("1.00"), D("1.00"))],
+        "flights": [(1, 1, "T1", DAY(2010, 1, 5), D("100.00")),
+                    (2, 1, "T1", DAY(2010, 1, 20), D("100.00")),
+                    (3, 1, "T1", DAY(2010, 2, 1), D("100.00")),
+                    (4, 1, "T1", None, D("100.00")),
+                    (5, 2, "T1", DAY(2010, 1, 1), D("100.00")),
+                    (6, 1, "T1", DAY(2010, 1, 7), D("-1.00"))],
+        "tickets": [(1, 5, D("100.00")), (1, 6, None), (2, None, D("50.00")),
+                    (6, 5, D("10.00")), (5, 5, D("10.00")), (99, 5, D("10.00"))],
+    })
+    got = sorted(_rows(queries.route_fact_by_month(spark, src)),
+                 key=lambda r: (r[3] is None, r[3] or DAY(1, 1, 1)))
+    assert got == [(10, 1, 2, DAY(2010, 1, 1), 2, 3, D("150.00")),
+                   (10, 1, 2, DAY(2010, 2, 1), 1, 0, None),
+                   (10, 1, 2, None, 1, 0, None)]
+
+
+def test_current_members_roll_versions_up_to_their_type(spark):
+    src = write_sources(spark, {
+        "membershipjoinrecords": [
+            (5, "M3", DAY(2010, 1, 1), DAY(2014, 6, 1), "P1"),
+            (6, "M3", DAY(2010, 1, 1), DAY(2014, 7, 1), None),
+            (5, "M3", DAY(2011, 1, 1), DAY(2014, 1, 1), "P1"),
+            (7, "M3", DAY(2012, 1, 1), DAY(2013, 1, 1), "P1"),
+            (8, "M1", None, DAY(2014, 2, 2), "P1"),
+            (9, "M9", DAY(2010, 1, 1), DAY(2014, 1, 1), "P1"),
+            (10, "M1", DAY(2010, 1, 1), None, "P1")],
+    })
+    got = _rows(queries.current_members_by_type(spark, src))
+    assert got == [("M3", "Gold", 3, 2, 2, D("1677.2000")),
+                   ("M1", "Blue", 1, 1, 1, D("90.0000"))]
