@@ -159,6 +159,11 @@ def bridge_airline_service(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir).provides_2
 
 
+def dim_service(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The services the bridge points at, as cleaned (copied unchanged)."""
+    return _wh(spark, source_dir).airline_services_2
+
+
 def dim_airline(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return dimensions.airline_dim(wh.airlines_2, wh.provides_2)
