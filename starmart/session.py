@@ -18,13 +18,18 @@ from pyspark.sql import SparkSession
 # Settings that suit the workload: adaptive execution re-plans joins and
 # coalesces partitions from runtime sizes, and splits skewed join partitions
 # (a passenger account or a shuttle route can hold a large share of the
-# tickets).  Dates are civil dates, so the time zone is pinned.
+# tickets).  Dates are civil dates, so the time zone is pinned.  Stream
+# state (running totals per flight and passenger) grows with the history, so
+# it lives in RocksDB on local disk rather than in executor memory; Spark
+# records the provider in each stream checkpoint, so restarts keep theirs.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
