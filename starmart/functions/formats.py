@@ -31,6 +31,12 @@ def date_from_key(key) -> Column:
     return F.to_date(_col(key), DATE_KEY_PATTERN)
 
 
+def year_from_key(key) -> Column:
+    """The year of a :func:`date_key` key, read from its last four
+    characters rather than by parsing the whole date."""
+    return F.substring(_col(key), 5, 4).cast("int")
+
+
 def format_amount(amount) -> Column:
     """An amount as whole-number text with thousands separators.
 

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import (AGE_CATEGORIES, FLIGHT_CLASSES, FLIGHT_TYPES, age_category,
-                         code_label, date_from_key, fare_class_label, flight_type_label,
-                         format_amount)
+                         code_label, fare_class_label, flight_type_label,
+                         format_amount, year_from_key)
 from ..operators import (Measure, aggregate_grouping_sets, cube_sets, grouping_flag,
                          join_either_endpoint, label, moving_average, rank_desc, ratio,
                          rollup_sets, running_total)
@@ -167,7 +167,7 @@ def agent_profit_cube_l2(fact_l2: DataFrame, source_dim: DataFrame, dest_dim: Da
     departure and arrival country (16 sets per year); most tickets first."""
     rows = (fact_l2.join(_source_roles(source_dim), "sourceairportid")
             .join(_dest_roles(dest_dim), "destairportid")
-            .select(F.year(date_from_key("dateid")).alias("flight_year"),
+            .select(year_from_key("dateid").alias("flight_year"),
                     F.col("flighttypeid").alias("flight_type"),
                     F.col("classid").alias("flight_class"),
                     F.col("s_country").alias("source_country"),

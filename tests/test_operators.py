@@ -167,7 +167,7 @@ def test_ratio_and_dense_rank(spark):
 def test_labels_and_date_keys(spark):
     import datetime as dt
 
-    from starmart.functions import code_label, date_from_key, date_key
+    from starmart.functions import code_label, date_from_key, date_key, year_from_key
     from starmart.operators import label
 
     df = spark.createDataFrame([(1,), (2,), (None,)], "c int")
@@ -181,3 +181,8 @@ def test_labels_and_date_keys(spark):
     assert key == "05032011"
     back = dates.select(date_from_key(date_key("d")).alias("d")).first().d
     assert back == dt.date(2011, 3, 5)
+    days = spark.createDataFrame([(dt.date(1999, 12, 31),), (dt.date(2011, 1, 1),), (None,)],
+                                 "d date")
+    years = [tuple(r) for r in days.select(year_from_key(date_key("d")),
+                                           F.year(date_from_key(date_key("d")))).collect()]
+    assert years == [(1999, 1999), (2011, 2011), (None, None)]
