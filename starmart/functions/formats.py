@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,14 @@ def date_from_key(key) -> Column:
     return F.to_date(_col(key), DATE_KEY_PATTERN)
 
 
+def in_year(date, year: int) -> Column:
+    """Whether a date falls in ``year``, as a half-open date range, which
+    (unlike ``year(date) = y``) the Parquet scan can use to skip row groups.
+    NULL for a NULL date."""
+    col = _col(date)
+    return (col >= F.lit(dt.date(year, 1, 1))) & (col < F.lit(dt.date(year + 1, 1, 1)))
+
+
 def year_from_key(key) -> Column:
     """The year of a :func:`date_key` key, read from its last four
     characters rather than by parsing the whole date."""

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from ..functions import (AGE_CATEGORIES, FLIGHT_CLASSES, FLIGHT_TYPES, age_category,
                          code_label, fare_class_label, flight_type_label,
-                         format_amount, year_from_key)
+                         format_amount, in_year, year_from_key)
 from ..operators import (Measure, aggregate_grouping_sets, cube_sets, grouping_flag,
                          join_either_endpoint, label, moving_average, rank_desc, ratio,
                          rollup_sets, running_total)
@@ -113,7 +113,7 @@ def top_airports_by_age_corrected(tickets: DataFrame, source_dim: DataFrame,
 
 def _new_members(rows: DataFrame, membership_type: str, year: int) -> DataFrame:
     kept = rows.where((F.col("membershiptypeid") == membership_type) &
-                      (F.year("joindate") == year))
+                      in_year("joindate", year))
     return (kept.groupBy(F.month("joindate").alias("month"))
             .agg(F.sum("total_members").cast("bigint").alias("new_members"))
             .select(F.col("month").cast("int").alias("month"), "new_members")
@@ -243,7 +243,7 @@ def membership_sales_trend(fact: DataFrame, moving_rows: int,
     moving mean over ``moving_rows`` output rows, all three as amount text.
     Months without sales are skipped, not zero."""
     monthly = (fact.where((F.col("membershiptypeid") == membership_type) &
-                          (F.year("joindate") == year))
+                          in_year("joindate", year))
                .groupBy(F.month("joindate").cast("int").alias("month"))
                .agg(F.sum("total_membershipsales").alias("sales")))
     trended = (monthly.withColumn("cumulative", running_total("sales", "month"))

@@ -167,7 +167,8 @@ def test_ratio_and_dense_rank(spark):
 def test_labels_and_date_keys(spark):
     import datetime as dt
 
-    from starmart.functions import code_label, date_from_key, date_key, year_from_key
+    from starmart.functions import (code_label, date_from_key, date_key, in_year,
+                                     year_from_key)
     from starmart.operators import label
 
     df = spark.createDataFrame([(1,), (2,), (None,)], "c int")
@@ -186,3 +187,8 @@ def test_labels_and_date_keys(spark):
     years = [tuple(r) for r in days.select(year_from_key(date_key("d")),
                                            F.year(date_from_key(date_key("d")))).collect()]
     assert years == [(1999, 1999), (2011, 2011), (None, None)]
+    edges = spark.createDataFrame([(dt.date(2010, 12, 31),), (dt.date(2011, 1, 1),),
+                                   (dt.date(2011, 12, 31),), (dt.date(2012, 1, 1),), (None,)],
+                                  "d date")
+    flags = [r[0] for r in edges.select(in_year("d", 2011)).collect()]
+    assert flags == [False, True, True, False, None]
