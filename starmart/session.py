@@ -22,6 +22,7 @@ from pyspark.sql import SparkSession
 # state (running totals per flight and passenger) grows with the history, so
 # it lives in RocksDB on local disk rather than in executor memory; Spark
 # records the provider in each stream checkpoint, so restarts keep theirs.
+# Each micro-batch uploads a change log rather than a full state snapshot.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -30,6 +31,7 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
