@@ -1,0 +1,36 @@
+"""Connected components of an edge table, by repeated joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from .store import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges`` (a, b) with the smallest node reachable.
+
+    Each step takes the smallest label among a node's neighbours and then
+    follows the label's own label, so the number of steps grows with the
+    logarithm of a component's width.  Labels stay in Spark; only the number
+    of changed rows reaches the driver.  Returns (node, component), one row
+    per node that has an edge.  No edges give no rows.
+    """
+    both = stored(
+        edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct(),
+        "links")
+    labels = both.groupBy(F.col("a").alias("node")).agg(
+        F.least(F.min("b"), F.col("node")).alias("component"))
+    while True:
+        labels = stored(labels, "labels")
+        near = (both.join(labels, F.col("a") == F.col("node"))
+                .select(F.col("b").alias("node"), "component", F.lit(None).cast("long").alias("own")))
+        lowest = (near.union(labels.select("node", "component", F.col("component").alias("own")))
+                  .groupBy("node").agg(F.min("component").alias("component"), F.min("own").alias("own")))
+        ahead = lowest.select(F.col("node").alias("component"), F.col("component").alias("next"))
+        moved = stored(lowest.join(ahead, "component").select("node", F.col("next").alias("component"), "own"),
+                       "labels")
+        labels = moved.select("node", "component")
+        if moved.where("component <> own").isEmpty():
+            return labels
