@@ -67,9 +67,10 @@ def _cut(data: np.ndarray, start: int, stop: int, end: int) -> int:
     return stop
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``column`` in order, and the index of each row's
-    first word (with the total at the end)."""
+    first word (with the total at the end).  With ``prefix``, only the first
+    so many bytes of each word count."""
     data, offsets = string_buffer(column)
     hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     start, end = int(offsets[0]), int(offsets[-1])
@@ -88,6 +89,9 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         at = np.flatnonzero(begins)
         if len(at):
             power, inverse = _power_tables(max(len(part), CHUNK_BYTES))
+            if prefix:
+                since = np.arange(at[0], len(part)) - np.repeat(at, np.diff(at, append=len(part)))
+                folded[at[0]:][since >= prefix] = 0
             value = np.add.reduceat(folded * power[:len(part)], at) * inverse[at]
             value ^= value >> np.uint64(32)
             value *= np.uint64(0xD6E8FEB86659FD93)
