@@ -30,6 +30,11 @@ PATTERNS = {
 ANY_PATTERN = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 
 
+def bind(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _noise(key: str, step: Column, other: Column) -> Column:
     """128 hex digits that depend on the key, the round and the other half."""
     return F.sha2(F.concat(F.lit(f"{key}|"), step.cast("string"), F.lit("|"), other.cast("string")), 512)
@@ -37,7 +42,7 @@ def _noise(key: str, step: Column, other: Column) -> Column:
 
 def _shift_characters(half: Column, noise: Column) -> Column:
     """Move each letter or digit of ``half`` within its own kind."""
-    def moved(place: Column) -> Column:
+    def moved(place: Column, noise: Column) -> Column:
         char = half.substr(place, F.lit(1))
         step = F.conv(noise.substr(place % 32 * 4 + 1, F.lit(4)), 16, 10).cast("int")
         code = F.ascii(char)
@@ -45,8 +50,9 @@ def _shift_characters(half: Column, noise: Column) -> Column:
                 .when(char.rlike("^[a-z]$"), F.char((code - 97 + step) % 26 + 97))
                 .when(char.rlike("^[A-Z]$"), F.char((code - 65 + step) % 26 + 65)).otherwise(char))
 
+    places = F.sequence(F.lit(1), F.greatest(F.length(half), F.lit(1)))
     return F.when(half == "", half).otherwise(
-        F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(F.length(half), F.lit(1))), moved), ""))
+        bind(noise, lambda noise: F.array_join(F.transform(places, lambda place: moved(place, noise)), "")))
 
 
 def permute_characters(value: Column, key: str) -> Column:
@@ -77,14 +83,15 @@ def permute_number(value: Column, low: int | Column, high: int | Column, key: st
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, lambda s: s["b"] * low + s["a"])
 
 
-def _pour(template: Column, digits: Column) -> Column:
-    """``template`` with its digits replaced in order by ``digits``."""
-    def at(place: Column) -> Column:
+def _pour(template: Column, fresh: Column) -> Column:
+    """``template`` with its digits replaced in order by those of ``fresh``."""
+    def at(place: Column, digits: Column) -> Column:
         char = template.substr(place, F.lit(1))
         nth = F.length(F.regexp_replace(template.substr(F.lit(1), place), r"\D", ""))
         return F.when(char.rlike(r"^\d$"), digits.substr(nth, F.lit(1))).otherwise(char)
 
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(template)), at), "")
+    places = F.sequence(F.lit(1), F.length(template))
+    return bind(fresh, lambda digits: F.array_join(F.transform(places, lambda place: at(place, digits)), ""))
 
 
 def luhn_digit(body: Column) -> Column:
@@ -105,7 +112,7 @@ def _card(value: Column, key: str) -> Column:
     body = digits.substr(F.lit(1), F.length(digits) - 1)
     fresh = F.concat(digits.substr(1, 1), permute_characters(body.substr(F.lit(2), F.length(body)), key))
     return (F.when(luhn_digit(body) != F.right(digits, F.lit(1)), value)
-            .otherwise(_pour(value, F.concat(fresh, luhn_digit(fresh)))))
+            .otherwise(_pour(value, bind(fresh, lambda fresh: F.concat(fresh, luhn_digit(fresh))))))
 
 
 def _date(value: Column, key: str) -> Column:
@@ -130,8 +137,8 @@ def _date(value: Column, key: str) -> Column:
 def _ip(value: Column, key: str) -> Column:
     octets = F.split(value, r"\.")
     number = F.aggregate(octets, F.lit(0).cast("long"), lambda s, octet: s * 256 + octet.cast("long"))
-    fresh = permute_number(number, 1 << 16, 1 << 16, key)
-    return F.concat_ws(".", *[(F.shiftright(fresh, bits) % 256).cast("string") for bits in (24, 16, 8, 0)])
+    return bind(permute_number(number, 1 << 16, 1 << 16, key), lambda fresh: F.concat_ws(
+        ".", *[(F.shiftright(fresh, bits) % 256).cast("string") for bits in (24, 16, 8, 0)]))
 
 
 def _keep_start(value: Column, pattern: str, key: str) -> Column:
