@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
 from ..sources.reader import source_path
-from . import decontamination, mixing, pseudonyms, simhash, toxicity
+from . import archives, decontamination, extraction, mixing, pseudonyms, simhash, toxicity
 
 #: Weights of successive sources at the start and the end of training.  The
 #: first kind (5 on average) leads early, the others (2 and 1) gain later.
@@ -28,6 +29,18 @@ def pseudonym_key(spark: SparkSession) -> str:
     return spark.conf.get(KEY_SETTING, "no secret set")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, and its length."""
+    texts = extraction.extract_main_text(table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all web pages under the shared folder and read them back."""
+    files = archives.write_archives(table(spark, folder, "pages"), new_run_dir(spark, "archives"))
+    return archives.read_archives(files, with_payload=False).drop("payload")
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, with score and overlaps."""
     return decontamination.find_contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
