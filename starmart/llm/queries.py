@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from ..sources.reader import source_path
-from . import archives, decontamination, extraction, mixing, pseudonyms, simhash, toxicity
+from . import archives, decontamination, extraction, mixing, passages, pseudonyms, simhash, toxicity
 
 #: Weights of successive sources at the start and the end of training.  The
 #: first kind (5 on average) leads early, the others (2 and 1) gain later.
@@ -51,6 +51,12 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pseudonyms.with_pseudonyms(table(spark, folder, "documents"), pseudonym_key(spark))
 
 
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words or more
+    that an earlier document has."""
+    return passages.remove_repeated_passages(table(spark, folder, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.simhash_components(table(spark, folder, "documents"))

@@ -1,7 +1,8 @@
 """Word hashes of Arrow string columns, computed on whole buffers with numpy.
 
-A word here is a run of letters and digits, folded to lower case (ASCII and
-the Latin-1 letters); bytes of other scripts count as letters.  Its 64-bit
+A word is a run of letters and digits, folded to lower case (ASCII and the
+Latin-1 letters); bytes of other scripts count as letters.  Exact words are
+runs of anything but ASCII white space, taken as they are.  A word's 64-bit
 hash depends on nothing but the word, so hashes agree across batches, tasks
 and runs.
 """
@@ -28,6 +29,7 @@ def _fold_table() -> np.ndarray:
 
 
 _FOLD = _fold_table()
+_EXACT = np.array([0 if byte in b" \t\n\x0b\x0c\r" else byte + 1 for byte in range(256)], np.uint16)
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -56,32 +58,34 @@ def string_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets
 
 
-def _cut(data: np.ndarray, start: int, stop: int, end: int) -> int:
+def _cut(table: np.ndarray, data: np.ndarray, start: int, stop: int, end: int) -> int:
     """The last place at or before ``stop`` where no word is split, or the
     first one after it when a single word fills the whole chunk."""
-    gaps = np.flatnonzero(_FOLD[data[start:stop]] == 0)
+    gaps = np.flatnonzero(table[data[start:stop]] == 0)
     if len(gaps):
         return start + int(gaps[-1]) + 1
-    while stop < end and _FOLD[data[stop]]:
+    while stop < end and table[data[stop]]:
         stop += 1
     return stop
 
 
-def word_hashes(column: pa.Array, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, prefix: int | None = None, exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``column`` in order, and the index of each row's
     first word (with the total at the end).  With ``prefix``, only the first
     so many bytes of each word count."""
     data, offsets = string_buffer(column)
+    table = _EXACT if exact else _FOLD
     hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     start, end = int(offsets[0]), int(offsets[-1])
     while start < end:
         stop = min(start + CHUNK_BYTES, end)
         if stop < end:
-            stop = _cut(data, start, stop, end)
+            stop = _cut(table, data, start, stop, end)
         part = data[start:stop]
-        folded = _FOLD[part]
-        accented = (part[:-1] == 0xC3) & (part[1:] >= 0x80) & (part[1:] <= 0x9E)
-        folded[1:][accented] += 0x20
+        folded = table[part]
+        if not exact:
+            accented = (part[:-1] == 0xC3) & (part[1:] >= 0x80) & (part[1:] <= 0x9E)
+            folded[1:][accented] += 0x20
         begins = folded != 0
         begins[1:] &= folded[:-1] == 0
         rows = offsets[np.searchsorted(offsets, start):np.searchsorted(offsets, stop)] - start
