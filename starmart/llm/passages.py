@@ -129,9 +129,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     runs = stored(docs.where("doc_id is not null").mapInArrow(
         find_runs, "doc_id long, run long, anchor long, context long"), "passage-runs")
-    shared = runs.groupBy("anchor").agg(
+    # Stored, so that the joins below have sides of their own, whose hot keys
+    # adaptive execution can split.
+    shared = stored(runs.groupBy("anchor").agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
-        (F.min("context") != F.max("context")).alias("differs")).where("first_id < last_id")
+        (F.min("context") != F.max("context")).alias("differs")).where("first_id < last_id"), "shared-anchors")
     found = (runs.join(shared, "anchor").where("differs or doc_id > first_id").groupBy("doc_id").agg(
         F.collect_list(F.when(~F.col("differs"), F.col("run"))).alias("settled"),
         F.collect_list(F.when(F.col("differs"), F.col("run"))).alias("open")))
@@ -165,7 +167,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     windows = judged.where("hashes is not null").select(
         "doc_id", F.explode(F.arrays_zip("hashes", "places")).alias("w")).select("doc_id", "w.hashes", "w.places")
-    earliest = windows.groupBy("hashes").agg(F.min("doc_id").alias("first_id"))
+    earliest = stored(windows.groupBy("hashes").agg(F.min("doc_id").alias("first_id")), "first-windows")
     repeats = (windows.join(earliest, "hashes").where("first_id < doc_id")
                .groupBy("doc_id").agg(F.collect_list("places").alias("repeated")))
 
