@@ -30,6 +30,8 @@ from pyspark.sql import types as T
 from ..session import join_path, new_run_dir
 from ..operators import quality
 from ..sources import SOURCE_TABLES, is_published, publish, read_source, read_table
+from ..sources.reader import source_path
+from ..sources.sink import list_files, published_at, write_table
 from . import dimensions, queries, reports
 from .cleaning import CLEANED_TABLES, clean_tickets
 from .warehouse import Warehouse
@@ -42,13 +44,13 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]], schema: str = COUN
 
 
 def _publish_all(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]], root: str,
-                 resume: bool) -> list[tuple[str, int]]:
+                 resume: bool | int) -> list[tuple[str, int]]:
     """Publish each table in order; tables are built only when needed."""
     out = []
     for name, build in tables.items():
         path = join_path(root, name)
         if resume:
-            if is_published(spark, path):
+            if is_published(spark, path, int(resume)):
                 out.append((name, spark.read.parquet(path).count()))
                 continue
         stored = publish(spark, build(), root, name)
@@ -59,7 +61,7 @@ def _publish_all(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]]
 # --- load ------------------------------------------------------------------------
 
 def load_sources(spark: SparkSession, source_dir: str, root: str,
-                 resume: bool = False) -> DataFrame:
+                 resume: bool | int = False) -> DataFrame:
     """Read the twelve sources with their declared schemas and store them as
     raw tables.  Every schema is checked before anything is written; a
     missing column or a lossy type raises.  Rows are not changed."""
@@ -106,7 +108,7 @@ def audit_tables(spark: SparkSession, source_dir: str) -> dict[str, Callable[[],
 
 
 def audit_sources(spark: SparkSession, source_dir: str, root: str,
-                  resume: bool = False) -> DataFrame:
+                  resume: bool | int = False) -> DataFrame:
     """Run the sixteen checks, store each check's offending rows as its own
     table, and return ``(check_name, offending)``.  The raw tables are only
     read."""
@@ -117,7 +119,7 @@ def audit_sources(spark: SparkSession, source_dir: str, root: str,
 # --- clean -----------------------------------------------------------------------
 
 def clean_sources(spark: SparkSession, source_dir: str, root: str,
-                  resume: bool = False) -> DataFrame:
+                  resume: bool | int = False) -> DataFrame:
     """Store the twelve cleaned tables and return rows in and out per table.
 
     Tickets are cleaned against the *stored* cleaned flights, so flights are
@@ -140,7 +142,7 @@ def clean_sources(spark: SparkSession, source_dir: str, root: str,
     return spark.createDataFrame(rows, "table_name string, rows_in bigint, rows_out bigint")
 
 
-def read_cleaned(spark: SparkSession, root: str, resume: bool = False) -> Warehouse:
+def read_cleaned(spark: SparkSession, root: str, resume: bool | int = False) -> Warehouse:
     """A warehouse over the cleaned tables stored under ``root``.
 
     The ticket totals per flight and passenger feed both ticket facts; they
@@ -206,14 +208,14 @@ def warehouse_l0_tables(wh: Warehouse) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def build_warehouse_l2(spark: SparkSession, root: str, resume: bool = False) -> DataFrame:
+def build_warehouse_l2(spark: SparkSession, root: str, resume: bool | int = False) -> DataFrame:
     """Publish the summary star from the cleaned tables stored under ``root``."""
     wh = read_cleaned(spark, root, resume)
     rows = _publish_all(spark, warehouse_l2_tables(wh), join_path(root, "warehouse"), resume)
     return _counts(spark, rows)
 
 
-def build_warehouse_l0(spark: SparkSession, root: str, resume: bool = False) -> DataFrame:
+def build_warehouse_l0(spark: SparkSession, root: str, resume: bool | int = False) -> DataFrame:
     """Publish the detail star from the cleaned tables stored under ``root``."""
     wh = read_cleaned(spark, root, resume)
     rows = _publish_all(spark, warehouse_l0_tables(wh), join_path(root, "warehouse"), resume)
@@ -268,24 +270,46 @@ def report_tables(spark: SparkSession, root: str) -> dict[str, Callable[[], Data
     }
 
 
-def run_reports(spark: SparkSession, root: str, resume: bool = False) -> DataFrame:
+def run_reports(spark: SparkSession, root: str, resume: bool | int = False) -> DataFrame:
     """Run the sixteen reports over the published tables under ``root``, store
     each result in its stated row order, and return ``(report_name,
-    row_count)``."""
-    rows = _publish_all(spark, report_tables(spark, root), join_path(root, "reports"), resume)
+    row_count)``.
+
+    A report's size is bounded by its labels, so each is one file: Spark reads
+    several files back in any order."""
+    def in_order(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: (build().withColumn("_place", F.monotonically_increasing_id()).repartition(1)
+                        .sortWithinPartitions("_place").drop("_place"))
+
+    tables = {name: in_order(build) for name, build in report_tables(spark, root).items()}
+    rows = _publish_all(spark, tables, join_path(root, "reports"), resume)
     return spark.createDataFrame(rows, "report_name string, row_count bigint")
 
 
 # --- refresh ---------------------------------------------------------------------
 
+def _resume_from(spark: SparkSession, source_dir: str, root: str) -> int:
+    """Since when tables under ``root`` come from the present source files.
+
+    The files' names, sizes and times are stored with the run.  When they have
+    changed, the new state is recorded, and tables finished before are stale."""
+    path = join_path(root, "sources")
+    state = [file for name in SOURCE_TABLES for file in list_files(spark, source_path(source_dir, name))]
+    if not is_published(spark, path) or sorted(map(tuple, spark.read.parquet(path).collect())) != sorted(state):
+        write_table(spark.createDataFrame(state, "file string, size bigint, modified bigint"), path)
+    return published_at(spark, path)
+
+
 def refresh_warehouse(spark: SparkSession, source_dir: str, root: str,
                       resume: bool = True) -> DataFrame:
     """Audit, clean, build both levels and run all reports under ``root``.
 
     Steps run in that order; each table is published only when complete, and
-    a restarted run keeps the complete ones.  Returns one row per table
-    written: cleaned tables, both stars and the reports.
+    a restarted run keeps those that were made from the present source files.
+    After new data has arrived, every table is built again.  Returns one row
+    per table: cleaned tables, both stars and the reports.
     """
+    resume = _resume_from(spark, source_dir, root) if resume else False
     audit_sources(spark, source_dir, root, resume)
     cleaned = clean_sources(spark, source_dir, root, resume).select(
         "table_name", F.col("rows_out").alias("row_count"))

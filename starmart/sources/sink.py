@@ -28,14 +28,43 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_published(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a completely written table."""
-    return path_exists(spark, join_path(path, SUCCESS_MARKER))
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote in this run."""
+    fs, hpath = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
+
+
+def is_published(spark: SparkSession, path: str, since: int = 0) -> bool:
+    """Whether ``path`` holds a completely written table, finished no earlier
+    than ``since`` (milliseconds since 1970)."""
+    fs, marker = _hadoop_path(spark, join_path(path, SUCCESS_MARKER))
+    return bool(fs.exists(marker)) and fs.getFileStatus(marker).getModificationTime() >= since
+
+
+def published_at(spark: SparkSession, path: str) -> int:
+    """When the table at ``path`` was finished."""
+    fs, marker = _hadoop_path(spark, join_path(path, SUCCESS_MARKER))
+    return fs.getFileStatus(marker).getModificationTime()
+
+
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and modification time of every file at or under ``path``."""
+    fs, hpath = _hadoop_path(spark, path)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path`` as Parquet, replacing any earlier version."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -49,15 +78,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, df: DataFrame, root: str, name: str,
-            resume: bool = False) -> DataFrame:
+            resume: bool | int = False) -> DataFrame:
     """Write ``df`` as table ``name`` under ``root`` and return it read back.
 
     With ``resume`` a table that is already completely written is kept, so a
-    restarted job does not redo finished work.  Reading the result back cuts
+    restarted job does not redo finished work; a number keeps only tables
+    finished since that time (see :func:`is_published`).  Reading the result back cuts
     the lineage, so later steps start from the stored table.
     """
     path = join_path(root, name)
-    if not (resume and is_published(spark, path)):
+    if not (resume and is_published(spark, path, int(resume))):
         write_table(df, path)
     return spark.read.parquet(path)
 

@@ -6,7 +6,8 @@ within a type only, so a merge rewrites just the types a batch touches: the
 stored rows of those types plus the new rows are renumbered (dense rank of
 the join date, oldest first, NULL last) and their type folders replaced by
 dynamic partition overwrite.  A late join date therefore renumbers the later
-rows of its type, and other types stay as they are.
+rows of its type, and other types stay as they are.  A merge that was stopped
+while it replaced folders is finished before the next one starts.
 
 Idempotence: a type folder that already holds rows of the batch being merged
 has seen it, so a batch merged again -- for example after a failed run that
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 
 from ..plans.cleaning import clean_join_records
 from ..plans.dimensions import CURRENT_YEAR, membership_records, membership_versions
-from ..sources.sink import path_exists
+from .upsert import apply_pending, read_partitions, replace_partitions
 
 BASE_TYPE = "base_type"
 BATCH = "merge_batch"
@@ -60,27 +61,17 @@ def merge_membership_batch(spark: SparkSession, batch: DataFrame, batch_id: str,
     dimension stored at ``path``."""
     new = _stored_form(membership_records(clean_join_records(batch), membershiptype, promotion_2)
                        .withColumn(BATCH, F.lit(batch_id)))
-    exists = path_exists(spark, path)
-    if exists:
-        stored = spark.read.parquet(path)
-        # Types already holding this batch; bounded by the membership types.
-        seen = [r[0] for r in stored.where(F.col(BATCH) == batch_id)
-                .select(BASE_TYPE).distinct().collect()]
-        if seen:
-            new = new.where(~F.col(BASE_TYPE).isin(seen))
+    schema = _numbered(new).schema
+    apply_pending(spark, path, schema, BASE_TYPE)
+    stored = read_partitions(spark, path, schema)
+    # Types already holding this batch; bounded by the membership types.
+    seen = [r[0] for r in stored.where(F.col(BATCH) == batch_id).select(BASE_TYPE).distinct().collect()]
+    if seen:
+        new = new.where(~F.col(BASE_TYPE).isin(seen))
     touched = [r[0] for r in new.select(BASE_TYPE).distinct().collect()]
-    if not touched:
-        return
-    if exists:
-        old = (stored.where(F.col(BASE_TYPE).isin(touched))
-               .select(*[c for c in new.columns]))
-        rows = old.unionByName(new)
-    else:
-        rows = new
-    # The merge reads the folders it replaces; materialise it first.
-    merged = _numbered(rows).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BASE_TYPE).parquet(path))
+    if touched:
+        old = stored.where(F.col(BASE_TYPE).isin(touched)).select(*new.columns)
+        replace_partitions(spark, _numbered(old.unionByName(new)), path, BASE_TYPE)
 
 
 def read_membership_scd(spark: SparkSession, path: str) -> DataFrame:
@@ -99,4 +90,6 @@ def backfill_membership_scd(spark: SparkSession, records: DataFrame, membershipt
     for index in range(batches):
         merge_membership_batch(spark, records.where(split == index), f"{run_id}-{index}",
                                membershiptype, promotion_2, path)
-    return read_membership_scd(spark, path)
+    schema = T.StructType([f for f in _numbered(_stored_form(membership_records(
+        clean_join_records(records), membershiptype, promotion_2).withColumn(BATCH, F.lit(run_id)))).schema])
+    return read_partitions(spark, path, schema).select(*SCD_COLUMNS)

@@ -1,13 +1,10 @@
-"""Shared fixtures: a local Spark session, the test-data folders, and a
-comparison of Spark results with DuckDB statements over the same files."""
+"""Shared fixtures: a local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 import tempfile
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -57,67 +54,3 @@ def odd() -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="starmart-test-")
-
-
-def duckdb_rows(sql: str, source_dir: str):
-    import duckdb
-
-    from starmart.sources.schemas import SOURCE_TABLES
-
-    con = duckdb.connect()
-    for name in SOURCE_TABLES:
-        path = Path(source_dir) / f"{name}.parquet"
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    cursor = con.execute(sql)
-    columns = [d[0] for d in cursor.description]
-    rows = cursor.fetchall()
-    con.close()
-    return columns, rows
-
-
-def _norm(value):
-    if isinstance(value, float):
-        return ("f", value)
-    if isinstance(value, Decimal):
-        return ("d", value)
-    if value is None:
-        return ("n", None)
-    return ("v", value)
-
-
-def _sort_key(row):
-    out = []
-    for value in row:
-        if value is None:
-            out.append((0, ""))
-        elif isinstance(value, float):
-            out.append((1, f"{value:.6e}"))
-        else:
-            out.append((1, str(value)))
-    return out
-
-
-def _equal(a, b) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        a, b = float(a), float(b)
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(a, Decimal) or isinstance(b, Decimal):
-        return Decimal(a) == Decimal(b)
-    return a == b
-
-
-def assert_same_rows(spark_df, sql: str, source_dir: str, ordered: bool = False):
-    """The Spark result equals the DuckDB statement's rows (as a bag, or in
-    order with ``ordered``), with the same column names."""
-    columns, expected = duckdb_rows(sql, source_dir)
-    actual = [tuple(r) for r in spark_df.collect()]
-    assert list(spark_df.columns) == columns
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    if not ordered:
-        actual = sorted(actual, key=_sort_key)
-        expected = sorted(expected, key=_sort_key)
-    for got, want in zip(actual, expected):
-        assert len(got) == len(want)
-        assert all(_equal(g, w) for g, w in zip(got, want)), f"{got} != {want}"

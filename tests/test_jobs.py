@@ -77,3 +77,23 @@ def test_levels_reconcile(spark, sf001):
     rows = jobs.reconcile_levels_run(spark, sf001).collect()
     assert [r.measure for r in rows] == [m[0] for m in jobs.RECONCILED_MEASURES]
     assert all(r.agree for r in rows)
+
+
+def test_refresh_follows_changed_sources_and_keeps_row_order(spark, sf0001, scratch):
+    import shutil
+
+    source, root = f"{scratch}/source", f"{scratch}/run"
+    shutil.copytree(sf0001, source)
+    jobs.refresh_warehouse(spark, source, root)
+    passengers = spark.read.parquet(f"{source}/passengers.parquet")
+    grown = passengers.union(passengers.withColumn("passid", passengers.passid + 10_000_000)).toPandas()
+    Path(f"{source}/passengers.parquet").chmod(0o644)
+    grown.astype({"age": "Int32"}).to_parquet(f"{source}/passengers.parquet", index=False)
+    counts = dict(tuple(r) for r in jobs.refresh_warehouse(spark, source, root).collect())
+    assert counts["passengers_2"] == queries.clean_passengers(spark, source).count()
+    assert spark.read.parquet(f"{root}/clean/passengers_2").count() == counts["passengers_2"]
+    for name in ("passenger_age_rollup_l2", "agent_profit_cube_l2", "city_route_rank_l0"):
+        report = spark.read.parquet(f"{root}/reports/{name}")
+        assert len(report.inputFiles()) == 1
+    stored = [tuple(r) for r in spark.read.parquet(f"{root}/reports/airport_airline_profit_l2").collect()]
+    assert stored == [tuple(r) for r in queries.airport_airline_profit_l2(spark, source).collect()]

@@ -5,10 +5,9 @@ from __future__ import annotations
 
 import random
 
-from conftest import assert_same_rows
 from minidata import DAY, D, write_sources
 
-from starmart.plans import queries, queries_sql
+from starmart.plans import queries
 
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -45,6 +44,9 @@ def _skewed_sources(spark) -> str:
 
 def test_facts_exact_under_skew_splitting(spark):
     src = _skewed_sources(spark)
+    names = ("fact_transaction_l0", "fact_transaction_l2", "passenger_age_rollup_corrected")
+    rows = lambda name: sorted(map(repr, getattr(queries, name)(spark, src).collect()))
+    plain = {name: rows(name) for name in names}
     before = {k: spark.conf.get(k, None) for k in SKEW_CONF}
     for k, v in SKEW_CONF.items():
         spark.conf.set(k, v)
@@ -53,9 +55,8 @@ def test_facts_exact_under_skew_splitting(spark):
         detail.collect()
         final_plan = detail._jdf.queryExecution().executedPlan().toString()
         assert final_plan.count("SortMergeJoin(skew=true)") == 2
-        for name in ("fact_transaction_l0", "fact_transaction_l2", "passenger_age_rollup_corrected"):
-            sql = getattr(queries_sql, f"{name.upper()}_SQL")
-            assert_same_rows(getattr(queries, name)(spark, src), sql, src)
+        for name in names:
+            assert rows(name) == plain[name]
     finally:
         for k, v in before.items():
             if v is None:

@@ -88,3 +88,47 @@ def test_scd_merge_equals_rebuild_with_late_and_repeated_batches(spark, sf0001,
         merge_membership_batch(spark, batches[batch_id], batch_id, wh.membershiptype_2,
                                wh.promotion_2, path)
     assert _bag(read_membership_scd(spark, path)) == _bag(queries.dim_membership_scd(spark, sf0001))
+
+
+def test_streams_and_merge_of_folder_and_empty_tables(spark, sf0001):
+    from minidata import write_sources
+    from starmart.streaming import runs
+
+    tables = {name: [tuple(r.values()) for r in pq.read_table(f"{sf0001}/{name}.parquet").to_pylist()]
+              for name in ("airports", "airlines", "flights", "routes", "passengers", "tickets",
+                           "membershipjoinrecords")}
+    full, empty = write_sources(spark, tables), write_sources(spark, {})
+    pairs = [(runs.stream_ticket_fact_l0_run, queries.fact_transaction_l0),
+             (runs.stream_membership_fact_l0_run, queries.fact_membership_l0),
+             (runs.upsert_membership_scd_run, queries.dim_membership_scd)]
+    for run, batch in pairs:
+        for folder in (full, empty):
+            got, want = run(spark, folder), batch(spark, folder)
+            assert _bag(got) == _bag(want) and got.columns == want.columns
+        assert batch(spark, full).count() > 0
+
+
+def test_a_stop_while_partitions_are_replaced_loses_nothing(spark, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+    from starmart.streaming import upsert
+
+    path = str(tmp_path / "fact")
+    frame = lambda rows: spark.createDataFrame(rows, "k int, v string, day string")
+    write = lambda rows: upsert.upsert_by_key(spark, frame(rows), path, ["k"], F.col("day"))
+    write([(1, "a", "x"), (2, "b", "x"), (3, "c", "y")])
+
+    def stop_after_delete(df, target, partition):
+        import shutil
+
+        shutil.rmtree(f"{target}/part=x")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, "_overwrite_partitions", stop_after_delete)
+        try:
+            write([(2, "new", "x")])
+        except KeyboardInterrupt:
+            pass
+    write([(3, "later", "y")])
+    assert _bag(upsert.read_upserted(spark, path)) == [(1, "a", "x"), (2, "new", "x"), (3, "later", "y")]
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["fact"]
