@@ -197,6 +197,8 @@ def read_archives(files: DataFrame, with_payload: bool = True) -> DataFrame:
                 if found:
                     yield rows(found)
 
-    return files.select("file").repartition("file").mapInArrow(
+    # A number of partitions of its own: by the size of the names alone, all
+    # files would be read by one task.
+    return files.select("file").repartition(max(1, files.count())).mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "
               "url string, payload binary")
