@@ -1,7 +1,7 @@
 """Join forms that Spark does not plan well on its own.
 
 * ``not_in``: SQL ``NOT IN (subquery)`` with its NULL rules, planned as an
-  ordinary anti join plus a one-row summary of the parent, so a large parent
+  ordinary anti join plus a scalar subquery over the parent, so a large parent
   is shuffled instead of broadcast.
 * ``join_either_endpoint``: ``d.id = f.a OR d.id = f.b`` rewritten as an
   equi-join on the distinct endpoints, instead of a nested-loop join.
@@ -21,19 +21,13 @@ def not_in(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str)
     Three-valued logic decides the edge cases: with an empty parent every
     child row qualifies, NULL keys included; otherwise a NULL child key never
     qualifies, and a NULL among the parent keys makes every comparison
-    unknown, so nothing qualifies.  The parent is summarised in one pass (its
-    row count and whether it holds a NULL key); only that one-row summary
-    reaches the driver.
+    unknown, so nothing qualifies.  A scalar subquery tells which case holds
+    when the query runs; nothing runs before.
     """
     keys = parent.select(F.col(parent_key).alias("__key"))
-    summary = keys.agg(F.count(F.lit(1)).alias("n"),
-                       F.max(F.col("__key").isNull().cast("int")).alias("has_null")).first()
-    if summary is None or summary["n"] == 0:
-        return child
-    if summary["has_null"] == 1:
-        return child.limit(0)
+    all_known = keys.agg(F.min(F.col("__key").isNotNull())).scalar()  # NULL without parent rows
     unmatched = child.join(keys, F.col(child_key) == F.col("__key"), "left_anti")
-    return unmatched.where(F.col(child_key).isNotNull())
+    return unmatched.where(all_known.isNull() | (all_known & F.col(child_key).isNotNull()))
 
 
 def semi_join(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import not_in
 
 
 def outside_domain(df: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:
@@ -34,9 +33,10 @@ def equal_to(df: DataFrame, column: str, value) -> DataFrame:
 
 def orphans(child: DataFrame, foreign_key: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows with a known key that is not among the parent keys.  A NULL
-    child key refers to nothing and is not an orphan; otherwise ``NOT IN``
-    rules apply, so a NULL parent key leaves no orphans."""
-    return not_in(child, foreign_key, parent, key).where(F.col(foreign_key).isNotNull())
+    child key refers to nothing and is not an orphan."""
+    keys = parent.select(F.col(key).alias("__key"))
+    return (child.where(F.col(foreign_key).isNotNull())
+            .join(keys, F.col(foreign_key) == F.col("__key"), "left_anti"))
 
 
 def repeated_groups(df: DataFrame, keys: Sequence[str], counted: str,

@@ -23,13 +23,12 @@ CURRENT_YEAR = 2014
 
 def role_airports(routes_2: DataFrame, airports_2: DataFrame, role: str) -> DataFrame:
     """Airports that serve as ``role`` (``sourceairportid`` or
-    ``destairportid``) of at least one route: distinct rows of
-    ``(role, name, city, country)``.  A NULL or unknown endpoint adds
-    nothing."""
+    ``destairportid``) of at least one route, as ``(role, name, city,
+    country)``.  Airport ids are unique, so the rows are too.  A NULL or
+    unknown endpoint adds nothing."""
     used = routes_2.select(F.col(role).alias("airportid")).distinct()
     return (airports_2.join(used, "airportid", "left_semi")
-            .select(F.col("airportid").alias(role), "name", "city", "country")
-            .distinct())
+            .select(F.col("airportid").alias(role), "name", "city", "country"))
 
 
 def source_airports(routes_2: DataFrame, airports_2: DataFrame) -> DataFrame:

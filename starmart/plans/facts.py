@@ -6,19 +6,17 @@ to the reports.  The ticket fact is the heavy one.  Its plan:
 1. routes are narrowed to known airlines and given both endpoint countries
    (route grain, joined against the fixed-size airline and airport tables);
 2. cleaned flights get their route context (flight grain);
-3. tickets are summed per flight and passenger before any join; partial
-   aggregation combines repeated tickets map-side, so a shared guest account
-   holding a large share of the tickets is reduced before the shuffle;
-4. the pairs join their flight context on ``flightid`` -- this join also
-   applies the ticket cleaning rule, since only cleaned flights are present
-   -- and their passenger on ``passid``.  Each join is followed by a new
-   shuffle, so adaptive execution is free to split a skewed partition (a
-   shuttle flight, the guest account).
-
-The detail fact (level 0) is the result of step 4.  The summary fact
-(level 2) regroups the pairs by flight, age and nationality before it meets
-the flight context.  All measures are sums and counts, so both levels hold
-the same totals.
+3. tickets are shuffled twice, once by flight and once by passenger.  A
+   flight has as many tickets as seats, so the flight shuffle serves both the
+   grouping and the join with the flight context.  That join also applies the
+   ticket cleaning rule, since only cleaned flights are present.  The join on
+   ``passid`` has a shuffle of its own, so adaptive execution is free to split
+   the guest account, which holds a large share of the tickets.
+
+The detail fact (level 0) groups per flight and passenger, then meets the
+passengers.  The summary fact (level 2) meets the passengers first and groups
+per flight, age and nationality.  All measures are sums and counts, so both
+levels hold the same totals.
 """
 
 from __future__ import annotations
@@ -142,6 +140,12 @@ def ticket_pair_totals(tickets: DataFrame) -> DataFrame:
         F.count("passid").alias("tickets"))
 
 
+def by_flight(tickets: DataFrame) -> DataFrame:
+    """Tickets shuffled so that grouping per flight and anything finer, and a
+    join on the flight, need no further shuffle."""
+    return tickets.repartition("flightid")
+
+
 def _agent_profit(paid: str = "paid", paid_tickets: str = "paid_tickets"):
     """Sum of ``totalpaid - fare`` over tickets with a known payment, from
     totals: the fare is one per flight, so the sum is ``paid - fare * n``.
@@ -164,31 +168,30 @@ def ticket_fact_rows(pairs: DataFrame, flights: DataFrame, passengers_2: DataFra
         "source_country", "dest_country")
 
 
-def transaction_fact_l0(pairs: DataFrame, flights: DataFrame,
+def transaction_fact_l0(tickets: DataFrame, flights: DataFrame,
                         passengers_2: DataFrame) -> DataFrame:
     """Paid, agent profit and tickets per flight and passenger, with raw age,
-    fare, date and countries.  ``pairs`` is :func:`ticket_pair_totals` and
-    ``flights`` is :func:`flight_context`."""
+    fare, date and countries.  ``flights`` is :func:`flight_context`."""
+    pairs = ticket_pair_totals(by_flight(tickets.select("flightid", "passid", "totalpaid")))
     return ticket_fact_rows(pairs, flights, passengers_2)
 
 
-def transaction_fact_l2(pairs: DataFrame, flights: DataFrame,
+def transaction_fact_l2(tickets: DataFrame, flights: DataFrame,
                         passengers_2: DataFrame) -> DataFrame:
     """Totals per flight, passenger age and nationality, with the date as a
     ``DDMMYYYY`` key and age, class and flight-type codes.
 
-    Pair totals meet the passengers first and are regrouped on the narrow
-    key ``(flight, age, nationality)``; only the regrouped rows meet the
-    flight context.  The class compares the group's summed payment with the
+    Tickets meet the passengers first; only the grouped rows meet the flight
+    context.  The class compares the group's summed payment with the
     fare.  Age is dropped without regrouping, so rows may repeat.
     """
     passengers = passengers_2.select("passid", "age", "nationality")
-    groups = (pairs.join(passengers, "passid")
+    groups = (by_flight(tickets.select("flightid", "passid", "totalpaid").join(passengers, "passid"))
               .groupBy("flightid", "age", "nationality")
-              .agg(F.sum("paid").alias("paid"),
-                   F.sum("paid_tickets").alias("paid_tickets"),
-                   F.sum("tickets").alias("tickets"),
-                   F.sum(F.col("age").cast("bigint") * F.col("tickets")).alias("ages")))
+              .agg(F.sum("totalpaid").alias("paid"),
+                   F.count("totalpaid").alias("paid_tickets"),
+                   F.count(F.lit(1)).alias("tickets"),
+                   F.sum(F.col("age").cast("bigint")).alias("ages")))
     joined = groups.join(flights.select(*FLIGHT_COLUMNS), "flightid")
     paid = F.col("paid").cast(PAID)
     return joined.select(

@@ -14,6 +14,8 @@ Layout under the root::
     clean/<table>_2         clean_sources
     warehouse/<table>       build_warehouse_l2 and build_warehouse_l0
     reports/<report>        run_reports
+    yearly/<fact>           publish_facts_by_year
+    dropped/tickets         trace_dropped_tickets
 
 The ``*_run`` functions take a session and a source folder, use a fresh root
 under the session's shared folder, and return the summary.
@@ -32,7 +34,7 @@ from ..operators import quality
 from ..sources import SOURCE_TABLES, is_published, publish, read_source, read_table
 from ..sources.reader import source_path
 from ..sources.sink import list_files, published_at, write_table
-from . import dimensions, queries, reports
+from . import audits, dimensions, queries, reports, yearly
 from .cleaning import CLEANED_TABLES, clean_tickets
 from .warehouse import Warehouse
 
@@ -142,22 +144,11 @@ def clean_sources(spark: SparkSession, source_dir: str, root: str,
     return spark.createDataFrame(rows, "table_name string, rows_in bigint, rows_out bigint")
 
 
-def read_cleaned(spark: SparkSession, root: str, resume: bool | int = False) -> Warehouse:
-    """A warehouse over the cleaned tables stored under ``root``.
-
-    The ticket totals per flight and passenger feed both ticket facts; they
-    are stored under ``root/intermediate`` and read back.  In a resumed run
-    (such as :func:`refresh_warehouse`) the second level reuses the stored
-    totals, so both levels share one pass over the tickets, the largest
-    table.  The intermediate table is not part of either star."""
+def read_cleaned(spark: SparkSession, root: str) -> Warehouse:
+    """A warehouse over the cleaned tables stored under ``root``."""
     clean_root = join_path(root, "clean")
-    tables = {name: read_table(spark, join_path(clean_root, name))
-              for name in CLEANED_TABLES.values()}
-    wh = Warehouse.from_cleaned(spark, tables)
-    pairs = publish(spark, wh.ticket_pairs, join_path(root, "intermediate"), "ticket_pairs",
-                    resume=resume)
-    wh.__dict__["ticket_pairs"] = pairs
-    return wh
+    return Warehouse.from_cleaned(spark, {name: read_table(spark, join_path(clean_root, name))
+                                          for name in CLEANED_TABLES.values()})
 
 
 # --- build -----------------------------------------------------------------------
@@ -210,14 +201,14 @@ def warehouse_l0_tables(wh: Warehouse) -> dict[str, Callable[[], DataFrame]]:
 
 def build_warehouse_l2(spark: SparkSession, root: str, resume: bool | int = False) -> DataFrame:
     """Publish the summary star from the cleaned tables stored under ``root``."""
-    wh = read_cleaned(spark, root, resume)
+    wh = read_cleaned(spark, root)
     rows = _publish_all(spark, warehouse_l2_tables(wh), join_path(root, "warehouse"), resume)
     return _counts(spark, rows)
 
 
 def build_warehouse_l0(spark: SparkSession, root: str, resume: bool | int = False) -> DataFrame:
     """Publish the detail star from the cleaned tables stored under ``root``."""
-    wh = read_cleaned(spark, root, resume)
+    wh = read_cleaned(spark, root)
     rows = _publish_all(spark, warehouse_l0_tables(wh), join_path(root, "warehouse"), resume)
     return _counts(spark, rows)
 
@@ -372,6 +363,42 @@ def reconcile_warehouse(wh: Warehouse) -> DataFrame:
          "route": wh.route_fact_l0})
 
 
+def publish_levels(spark: SparkSession, source_dir: str, root: str) -> None:
+    """Publish the cleaned tables and both stars under ``root``."""
+    clean_sources(spark, source_dir, root)
+    build_warehouse_l2(spark, root)
+    build_warehouse_l0(spark, root)
+
+
+def reconcile_published(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Compare the six facts stored under ``root`` with what the present
+    sources give, row by row; a stale or damaged table does not agree.  The
+    stored tables are only read.  Without a stored warehouse both levels are
+    published first."""
+    paths = {fact + level: join_path(root, "warehouse", fact + level)
+             for level in (audits.SUMMARY, "") for fact in audits.FACTS}
+    if not any(is_published(spark, path) for path in paths.values()):
+        publish_levels(spark, source_dir, root)
+    return audits.compare_facts({name: read_table(spark, path) for name, path in paths.items()},
+                                Warehouse(spark, source_dir))
+
+
+def audit_star_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the facts stored under ``root`` whose key is not in the stored
+    dimension, so that a join of the two loses them."""
+    names = [*warehouse_l2_tables(Warehouse(spark, None)), *warehouse_l0_tables(Warehouse(spark, None))]
+    return audits.unmatched_star_keys(spark, {
+        name: read_table(spark, join_path(root, "warehouse", name)) for name in names})
+
+
+def trace_dropped_tickets(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Store the tickets that never reach the transaction facts, each with its
+    reason, and return tickets and payments per reason."""
+    wh = Warehouse(spark, source_dir)
+    dropped = publish(spark, audits.dropped_tickets(wh), join_path(root, "dropped"), "tickets")
+    return audits.ticket_account(spark, wh.raw("tickets"), dropped)
+
+
 # --- runs over a source folder ----------------------------------------------------
 
 def load_sources_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -400,9 +427,7 @@ def build_warehouse_l0_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_reports_run(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_run_dir(spark, "reports")
-    clean_sources(spark, source_dir, root)
-    build_warehouse_l2(spark, root)
-    build_warehouse_l0(spark, root)
+    publish_levels(spark, source_dir, root)
     return run_reports(spark, root)
 
 
@@ -412,3 +437,22 @@ def refresh_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_levels_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile_warehouse(Warehouse(spark, source_dir))
+
+
+def reconcile_published_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reconcile_published(spark, source_dir, new_run_dir(spark, "reconcile"))
+
+
+def audit_star_keys_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "star-keys")
+    publish_levels(spark, source_dir, root)
+    return audit_star_keys(spark, root)
+
+
+def trace_dropped_tickets_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trace_dropped_tickets(spark, source_dir, new_run_dir(spark, "dropped"))
+
+
+def publish_facts_by_year_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = join_path(new_run_dir(spark, "by-year"), "yearly")
+    return yearly.publish_facts_by_year(spark, Warehouse(spark, source_dir), root)

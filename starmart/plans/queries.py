@@ -381,3 +381,9 @@ def route_fact_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def current_members_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current members per membership type from the versioned dimension."""
     return reports.current_members_by_type(_wh(spark, source_dir).membership_scd)
+
+
+def ticket_sales_by_membership(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ticket sales by the membership held on the day of the flight."""
+    wh = _wh(spark, source_dir)
+    return reports.ticket_sales_by_membership(wh.transaction_fact_l0, wh.membership_scd)

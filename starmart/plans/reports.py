@@ -22,7 +22,7 @@ months.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -425,3 +425,39 @@ def current_members_by_type(scd_dim: DataFrame) -> DataFrame:
                             F.col("current_passengers").cast("bigint").alias("current_passengers"),
                             F.col("versions").cast("bigint").alias("versions"), "current_fees")
             .orderBy(F.col("current_members").desc(), F.col("membershiptypeid").asc()))
+
+
+def ticket_sales_by_membership(fact_l0: DataFrame, membership_scd: DataFrame) -> DataFrame:
+    """Ticket sales by the membership type that the passenger held on the day
+    of the flight; type NULL for passengers who held none.
+
+    Overlapping records of one type are merged into periods that do not
+    overlap, so a sale meets each type at most once.  Records are reduced to
+    one per join date first, which bounds the window by the calendar.  Sales are
+    summed per passenger and day before the join.  A passenger who holds two
+    types counts under both.
+    """
+    kind = F.regexp_replace("membershiptypeid", "_[0-9]+$", "")
+    records = (membership_scd.where(F.col("joindate") <= F.col("enddate"))
+               .groupBy("passid", kind.alias("membershiptypeid"), "joindate")
+               .agg(F.max("enddate").alias("enddate"), F.min("membershipname").alias("membershipname")))
+    dates = Window.partitionBy("passid", "membershiptypeid").orderBy("joindate")
+    before = F.max("enddate").over(dates.rowsBetween(Window.unboundedPreceding, -1))
+    periods = (records.withColumn("opens", F.coalesce(F.col("joindate") > before, F.lit(True)).cast("int"))
+               .withColumn("period", F.sum("opens").over(dates))
+               .groupBy(F.col("passid").alias("holder"), "membershiptypeid", "period")
+               .agg(F.min("joindate").alias("since"), F.max("enddate").alias("until"),
+                    F.min("membershipname").alias("membershipname")))
+    sales = fact_l0.groupBy("passid", "dateid").agg(
+        F.sum("total_passengers").alias("tickets"), F.sum("total_paid_ticket").alias("paid"),
+        F.sum("total_agent_profit").alias("profit"))
+    held = sales.join(periods, (F.col("passid") == F.col("holder")) &
+                      F.col("dateid").between(F.col("since"), F.col("until")), "left")
+    per_passenger = held.groupBy("membershiptypeid", "passid").agg(
+        F.min("membershipname").alias("membershipname"), F.sum("tickets").alias("tickets"),
+        F.sum("paid").alias("paid"), F.sum("profit").alias("profit"))
+    return per_passenger.groupBy("membershiptypeid").agg(
+        F.min("membershipname").alias("membershipname"), F.count("passid").alias("passengers"),
+        F.sum("tickets").cast("bigint").alias("tickets"),
+        F.sum("paid").cast("decimal(32,2)").alias("total_paid"),
+        F.sum("profit").cast("decimal(33,2)").alias("total_agent_profit"))

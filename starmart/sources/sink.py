@@ -3,8 +3,12 @@
 A published table is a Parquet folder.  Spark's file committer writes the
 ``_SUCCESS`` marker only after every task's output is in place, so a folder
 without the marker is an unfinished write: readers and resumed runs treat it
-as absent, and the next write replaces it whole.  Re-publishing uses Spark's
-overwrite mode, so an earlier version is replaced rather than appended to.
+as absent, and the next write replaces it whole.
+
+A table that exists is replaced in two steps: the new version is first written
+whole to a pending folder beside it, then copied over it.  Until the new
+version is complete the old one stays readable, and a stop during the copy
+leaves the pending folder to read from.
 """
 
 from __future__ import annotations
@@ -62,19 +66,33 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(found)
 
 
+def _pending(path: str) -> str:
+    """Where the next version of a table is written.  Spark skips folders with
+    such a name when it lists a table's partitions."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return join_path(parent, "_pending-" + name.replace("=", "-"))
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path`` as Parquet, replacing any earlier version."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    def write(rows: DataFrame, target: str, columns: list[str]) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*columns).parquet(target))
+
+    if not path_exists(df.sparkSession, path):
+        return write(df, path, partition_by or [])
+    pending = _pending(path)
+    write(df, pending, partition_by or [])
+    write(df.sparkSession.read.schema(df.schema).parquet(pending), path, partition_by or [])
+    delete_path(df.sparkSession, pending)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a published table; an unfinished write is an error."""
-    if not is_published(spark, path):
-        raise FileNotFoundError(f"no completely written table at {path}")
-    return spark.read.parquet(path)
+    """Read a published table; without a complete version this is an error."""
+    for version in (path, _pending(path)):
+        if is_published(spark, version):
+            return spark.read.parquet(version)
+    raise FileNotFoundError(f"no completely written table at {path}")
 
 
 def publish(spark: SparkSession, df: DataFrame, root: str, name: str,

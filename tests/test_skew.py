@@ -8,6 +8,7 @@ import random
 from minidata import DAY, D, write_sources
 
 from starmart.plans import queries
+from starmart.sources import SOURCE_SCHEMAS
 
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -35,11 +36,15 @@ def _skewed_sources(spark) -> str:
     for i in range(700):
         tickets.append((rnd.randint(1, 40), rnd.randint(2, 300), D(f"{rnd.randint(10, 400)}.00")))
     tickets.append((1, 1, None))
-    return write_sources(spark, {
+    source = write_sources(spark, {
         "routes": [(1, 10, 1, 2, D("100.00"), D("10.00")), (2, 10, 2, 3, D("200.00"), D("20.00")),
                    (3, 10, 3, 1, D("300.00"), D("30.00"))],
-        "flights": flights, "passengers": passengers, "tickets": tickets,
+        "flights": flights, "passengers": passengers,
     })
+    # Several files: a partition is split by the tasks that wrote it.
+    (spark.createDataFrame(tickets, SOURCE_SCHEMAS["tickets"]).repartition(8)
+     .write.mode("overwrite").parquet(f"{source}/tickets.parquet"))
+    return source
 
 
 def test_facts_exact_under_skew_splitting(spark):
@@ -51,10 +56,12 @@ def test_facts_exact_under_skew_splitting(spark):
     for k, v in SKEW_CONF.items():
         spark.conf.set(k, v)
     try:
-        detail = queries.fact_transaction_l0(spark, src)
-        detail.collect()
-        final_plan = detail._jdf.queryExecution().executedPlan().toString()
-        assert final_plan.count("SortMergeJoin(skew=true)") == 2
+        for name in names[:2]:
+            fact = getattr(queries, name)(spark, src)
+            fact.collect()
+            plan = fact._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+            split = [line for line in plan.splitlines() if "SortMergeJoin(skew=true)" in line]
+            assert len(split) == 1 and "passid" in split[0]
         for name in names:
             assert rows(name) == plain[name]
     finally:
