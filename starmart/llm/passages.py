@@ -90,6 +90,12 @@ def runs_of_windows(words: np.ndarray, first: np.ndarray, window: int) -> tuple[
     return row[start], start - first[row[start]], count, anchors[start].view(np.int64), context.view(np.int64)
 
 
+def _places(runs: np.ndarray) -> np.ndarray:
+    """Where each window of the runs begins."""
+    start, count = runs >> 32, runs & 0xFFFFFFFF
+    return np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 def _digest(text: str | None, removed: np.ndarray) -> str:
     words = (text or "").encode().split()
     kept = words if not removed.any() else [words[i] for i in np.flatnonzero(~removed)]
@@ -108,9 +114,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     Words are separated by ASCII white space and compared as they are.
     Windows are judged on the input, not on what is left of it.  Returns one
     row per document: doc_id, n_words, n_removed and kept_sha256, the digest
-    of the kept words joined by one space.  Null and empty texts, and texts
-    shorter than a window, lose nothing.  A doc_id must name one text; rows
-    that repeat it are not copies of each other.  Windows are compared by
+    of the kept words joined by one space.  Null and empty texts, texts shorter
+    than a window and rows without a doc_id lose nothing.  Rows that share a
+    doc_id, whether their texts are equal or not, are not copies of each other;
+    each is compared with the documents before it.  Windows are compared by
     64-bit hashes.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -134,9 +141,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     shared = stored(runs.groupBy("anchor").agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
         (F.min("context") != F.max("context")).alias("differs")).where("first_id < last_id"), "shared-anchors")
+    run = F.struct("run", "context")
     found = (runs.join(shared, "anchor").where("differs or doc_id > first_id").groupBy("doc_id").agg(
-        F.collect_list(F.when(~F.col("differs"), F.col("run"))).alias("settled"),
-        F.collect_list(F.when(F.col("differs"), F.col("run"))).alias("open")))
+        F.collect_list(F.when(~F.col("differs"), run)).alias("settled"),
+        F.collect_list(F.when(F.col("differs"), run)).alias("open")))
+
+    def own_runs(found: pa.ListScalar, hasher: _Hasher) -> np.ndarray:
+        """The found runs that are of this text, not of another one with the
+        same doc_id."""
+        if not found.is_valid or not len(found):
+            return np.zeros(0, np.int64)
+        run, context = (found.values.field(name).to_numpy() for name in ("run", "context"))
+        start, stop = run >> 32, (run >> 32) + (run & 0xFFFFFFFF) + window - 1
+        fits = stop < len(hasher.total)
+        fits[fits] = hasher.ranges(start[fits], stop[fits]).view(np.int64) == context[fits]
+        return np.unique(run[fits])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,14 +163,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             rows = []
             for i, (doc_id, text, settled, unclear) in enumerate(zip(*(column for column in batch.columns))):
                 own, text = words[first[i]:first[i + 1]], text.as_py()
-                spans = np.array(settled.as_py() or [], np.int64)
-                unclear = np.array(unclear.as_py() or [], np.int64)
+                hasher = _Hasher(own) if settled.is_valid else None
+                spans, unclear = own_runs(settled, hasher), own_runs(unclear, hasher)
                 if len(unclear):
-                    start, count = unclear >> 32, unclear & 0xFFFFFFFF
-                    places = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-                    hashes = _Hasher(own).ranges(places, places + window).view(np.int64)
-                    rows.append((doc_id.as_py(), len(own), None, None, text, spans.tolist(), hashes.tolist(),
-                                 places.tolist()))
+                    places = _places(unclear)
+                    hashes = hasher.ranges(places, places + window).view(np.int64)
+                    rows.append((doc_id.as_py(), len(own), None, None, text, spans, unclear, hashes))
                 else:
                     gone = _covered(len(own), spans >> 32, (spans & 0xFFFFFFFF) + window - 1)
                     rows.append((doc_id.as_py(), len(own), int(gone.sum()), _digest(text, gone), None, None, None, None))
@@ -161,28 +178,31 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     longs = pa.list_(pa.int64())
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), longs, longs, longs]
-    names = ["doc_id", "n_words", "n_removed", "kept_sha256", "text", "settled", "hashes", "places"]
+    names = ["doc_id", "n_words", "n_removed", "kept_sha256", "text", "settled", "open", "hashes"]
     judged = stored(docs.join(found, "doc_id", "left").mapInArrow(
-        settle, f"{_RESULT}, text string, settled array<long>, hashes array<long>, places array<long>"), "passages")
+        settle, f"{_RESULT}, text string, settled array<long>, open array<long>, hashes array<long>"), "passages")
 
-    windows = judged.where("hashes is not null").select(
-        "doc_id", F.explode(F.arrays_zip("hashes", "places")).alias("w")).select("doc_id", "w.hashes", "w.places")
-    earliest = stored(windows.groupBy("hashes").agg(F.min("doc_id").alias("first_id")), "first-windows")
-    repeats = (windows.join(earliest, "hashes").where("first_id < doc_id")
-               .groupBy("doc_id").agg(F.collect_list("places").alias("repeated")))
+    windows = judged.where("hashes is not null").select("doc_id", F.explode("hashes").alias("hash"))
+    earliest = stored(windows.groupBy("hash").agg(F.min("doc_id").alias("first_id")), "first-windows")
+    repeats = (windows.join(earliest, "hash").where("first_id < doc_id")
+               .groupBy("doc_id").agg(F.collect_list("hash").alias("repeated")))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, size, text, settled, repeated in zip(*(column.to_pylist() for column in batch.columns)):
-                spans, places = np.array(settled, np.int64), np.array(repeated or [], np.int64)
+            for doc_id, size, text, settled, unclear, hashes, repeated in zip(*(column for column in batch.columns)):
+                size, text, spans = size.as_py(), text.as_py(), settled.values.to_numpy()
+                places = _places(unclear.values.to_numpy())
+                places = places[np.isin(hashes.values.to_numpy(), repeated.values.to_numpy())
+                                if repeated.is_valid else np.zeros(len(places), bool)]
                 gone = _covered(size, np.concatenate((spans >> 32, places)),
                                 np.concatenate(((spans & 0xFFFFFFFF) + window - 1, np.full(len(places), window))))
-                rows.append((doc_id, size, int(gone.sum()), _digest(text, gone)))
+                rows.append((doc_id.as_py(), size, int(gone.sum()), _digest(text, gone)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
                                                  names=names[:4])
 
-    unclear = (judged.where("hashes is not null").select("doc_id", "n_words", "text", "settled")
+    unclear = (judged.where("hashes is not null")
+               .select("doc_id", "n_words", "text", "settled", "open", "hashes")
                .join(repeats, "doc_id", "left").mapInArrow(finish, _RESULT))
     return judged.where("hashes is null").select("doc_id", "n_words", "n_removed", "kept_sha256").union(unclear)

@@ -52,3 +52,15 @@ def test_equals_brute_force(spark, window):
 
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_that_share_an_id(spark):
+    rng = random.Random(8)
+    fresh = lambda n: " ".join(str(rng.randrange(10**6)) for _ in range(n))
+    early, long, short = fresh(90), fresh(400), fresh(70)
+    cut = " ".join(early.split()[20:])  # differs from the first document around its edges
+    rows = [(1, early), (2, f"{long} {cut} {short}"), (2, f"{short} {early}"), (2, short), (2, short),
+            (3, f"{cut} {fresh(5)}"), (None, early), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id or 0, r.n_words, r.n_removed) for r in remove_repeated_passages(docs).collect()))
+    assert got == [(0, 0, 0), (0, 90, 0), (1, 90, 0), (2, 70, 0), (2, 70, 0), (2, 160, 90), (2, 540, 70), (3, 75, 70)]
