@@ -207,7 +207,18 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, max_bits: int =
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """Keep one document, the one with the smallest doc_id, of each group of
-    :func:`simhash_components`; all columns stay as they are."""
-    groups = simhash_components(docs, shingle_words, max_bits)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, docs.doc_id == copies.copy_id, "left_anti")
+    :func:`simhash_components`; all columns stay as they are.
+
+    Of rows with equal doc_id and text one stays.  A doc_id with several texts
+    goes only if all of them are copies of earlier documents.  Rows without a
+    doc_id stay.
+    """
+    ids = stored(simhash_components(docs, shingle_words, max_bits).where("doc_id is not null").groupBy("doc_id").agg(
+        F.every(F.col("doc_id") != F.col("component_id")).alias("is_copy"), F.count("*").alias("n_rows"))
+        .where("is_copy or n_rows > 1").withColumnRenamed("doc_id", "known_id"), "copies")
+    same_id = docs.doc_id == ids.known_id
+    repeated = ids.where("not is_copy")
+    if repeated.isEmpty():
+        return docs.join(ids, same_id, "left_anti")
+    return docs.join(ids, same_id, "left_anti").union(
+        docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"]))
