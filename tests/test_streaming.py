@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from starmart.plans import queries
+from starmart.plans.cleaning import clean_join_records
+from starmart.plans.dimensions import membership_scd
 from starmart.plans.warehouse import Warehouse
 from starmart.sources import SOURCE_SCHEMAS
 from starmart.streaming.facts import maintain_membership_fact, maintain_ticket_fact
@@ -86,10 +88,37 @@ def test_scd_merge_equals_rebuild_with_late_and_repeated_batches(spark, sf0001,
              "membershipjoinrecords-0", "membershipjoinrecords-1"]
     for batch_id in order:
         merge_membership_batch(spark, batches[batch_id], batch_id, wh.membershiptype_2,
-                               wh.promotion_2, path)
+                               wh.promotion_2, path, grain="year")
     assert _bag(read_membership_scd(spark, path)) == _bag(queries.dim_membership_scd(spark, sf0001))
 
 
+def test_scd_merge_rewrites_only_versions_that_move(spark, sf0001, tmp_path):
+    wh = Warehouse(spark, sf0001)
+    path = tmp_path / "dim"
+    source = wh.raw("membershipjoinrecords").where("joindate >= '2013-01-01' and membershiptypeid is not null")
+    kind, day = source.groupBy("membershiptypeid", "joindate").count().where(
+        "month(joindate) = 6").orderBy("joindate", "membershiptypeid").first()[:2]
+    one = (source.membershiptypeid == kind) & (source.joindate == day)
+    files = lambda: {p.relative_to(path) for p in path.rglob("*.parquet")}
+
+    def merge(batch, name):
+        before = files()
+        merge_membership_batch(spark, batch, name, wh.membershiptype_2, wh.promotion_2, str(path))
+        return {p.parts[0] for p in before - files()}
+
+    merge(source.where(~one), "most")
+    folders = {p.parts[0] for p in files()}
+    own, month = f"part={kind}-d", f"part={kind}-d{day:%Y%m}"
+    # A new date moves the later versions of its type.
+    assert merge(source.where(one), "late") == {f for f in folders if f.startswith(own) and f >= month}
+    # A known date moves none.
+    assert merge(source.where(one), "more") == {month}
+    assert merge(source.where(one), "more") == set()
+    whole = source.union(source.where(one))
+    want = membership_scd(clean_join_records(whole), wh.membershiptype_2, wh.promotion_2)
+    assert _bag(read_membership_scd(spark, str(path))) == _bag(want)
+
+
 def test_streams_and_merge_of_folder_and_empty_tables(spark, sf0001):
     from minidata import write_sources
     from starmart.streaming import runs
