@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-# What is looked for, in this order at each place of a text.
+# What is looked for, in this order at each place of a text.  <cards> stands for
+# the card numbers of the text, see ``card_numbers``.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "credential": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
@@ -23,11 +24,17 @@ PATTERNS = {
     "date": r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w-]|[.]\d)",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|[.]\d)",
     "phone": r"(?<!\w)(?:\+1[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)"
-             r"|(?<!\w)\+[2-9]\d{0,2}(?:[ .-]?\(?\d{2,4}\)?){2,4}(?!\w)",
+             r"|(?<!\w)\+[2-9]\d{0,2}(?:[ .-]?(?!<cards>)\(?\d{2,4}\)?){2,4}(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
+    "card": r"(?<!\w)<cards>",
 }
 ANY_PATTERN = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+NO_CARDS = "(?!)"
+# Numbers with single blanks or hyphens between them, and so many digits of them.
+NUMBER_RUN = r"(?<!\w)(?=\d(?:[ -]?\d){12})\d++(?!\w)(?:[ -]\d++(?!\w))*+"
+RUN_PART = r"(?<!\w)(?=(\d(?:[ -]?\d){%d})(?!\w))"
+# The usual 16 and 15 digits come first, for a part may also be valid with what follows it.
+CARD_LENGTHS = (16, 15, 14, 13, 19, 18, 17)
 
 
 def bind(value: Column, use) -> Column:
@@ -105,14 +112,37 @@ def luhn_digit(body: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
+def card_numbers(text: Column) -> Column:
+    """The card numbers in ``text``: 13 to 19 digits with a right check digit.
+
+    Other numbers may stand beside a card, such as its last month or its code,
+    so every part of a run of numbers is tried.  A part in several groups is
+    right by chance one time in ten; unless it is the whole run it must also
+    start like a card (2[2-7] or 3 to 6) and have no group of one or two digits
+    but the last, so that columns of years or small numbers stay.
+    """
+    def is_card(part: Column, runs: Column) -> Column:
+        digits = F.regexp_replace(part, "[ -]", "")
+        likely = (~part.rlike("[ -]") | F.array_contains(runs, part)
+                  | part.rlike("^(?:2[2-7]|[3-6])") & ~part.rlike(r"(?:^|[ -])\d{1,2}[ -]"))
+        return likely & bind(digits, lambda digits: luhn_digit(digits.substr(F.lit(1), F.length(digits) - 1))
+                             == F.right(digits, F.lit(1)))
+
+    def cards(runs: Column) -> Column:
+        parts = bind(F.array_join(runs, "|"), lambda joined: F.concat(
+            *[F.regexp_extract_all(joined, F.lit(RUN_PART % (length - 1)), 1) for length in CARD_LENGTHS]))
+        return F.filter(F.array_distinct(parts), lambda part: is_card(part, runs))
+
+    return bind(F.regexp_extract_all(text, F.lit(NUMBER_RUN), 0), cards)
+
+
 def _card(value: Column, key: str) -> Column:
     """First digit (the network) kept, the rest permuted, the check digit
-    made right.  A number with a wrong check digit is no card and stays."""
+    made right."""
     digits = F.regexp_replace(value, r"\D", "")
     body = digits.substr(F.lit(1), F.length(digits) - 1)
     fresh = F.concat(digits.substr(1, 1), permute_characters(body.substr(F.lit(2), F.length(body)), key))
-    return (F.when(luhn_digit(body) != F.right(digits, F.lit(1)), value)
-            .otherwise(_pour(value, bind(fresh, lambda fresh: F.concat(fresh, luhn_digit(fresh))))))
+    return _pour(value, bind(fresh, lambda fresh: F.concat(fresh, luhn_digit(fresh))))
 
 
 def _date(value: Column, key: str) -> Column:
@@ -158,7 +188,7 @@ def _digits(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value, by the kind it is of."""
     own = {kind: f"{key}|{kind}" for kind in PATTERNS}
-    is_kind = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
+    is_kind = lambda kind: value.rlike(f"^(?:{PATTERNS[kind].replace('<cards>', NO_CARDS)})$")
     return (F.when(is_kind("email"), F.concat(permute_characters(F.substring_index(value, "@", 1), own["email"]),
                                               F.lit("@"), F.substring_index(value, "@", -1)))
             .when(is_kind("credential"), _keep_start(value, r'^(?:AKIA|\w+\s?[=:]\s?"?)', own["credential"]))
@@ -176,10 +206,16 @@ def pseudonymise(text: Column, key: str) -> Column:
     comes back unchanged.  Whoever knows ``key`` can undo the permutation, so
     keep it secret and use one key per corpus.
     """
-    kept, found = F.split(text, ANY_PATTERN, -1), F.regexp_extract_all(text, F.lit(ANY_PATTERN), 0)
-    fresh = F.concat(F.transform(found, lambda value: pseudonym(value, key)), F.array(F.lit("")))
-    joined = F.array_join(F.zip_with(kept, fresh, lambda a, b: F.concat(a, b)), "")
-    return F.when(text.rlike("[0-9@=:]") & text.rlike(ANY_PATTERN), joined).otherwise(text)
+    def replaced(pattern: Column) -> Column:
+        kept, found = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, 0)
+        fresh = F.concat(F.transform(found, lambda value: pseudonym(value, key)), F.array(F.lit("")))
+        return F.array_join(F.zip_with(kept, fresh, lambda a, b: F.concat(a, b)), "")
+
+    cards = F.when(text.rlike(NUMBER_RUN), bind(card_numbers(text), lambda cards: F.when(
+        F.size(cards) > 0, F.concat(F.lit("(?:"), F.array_join(cards, "|"), F.lit(r")(?!\w)")))))
+    pattern = F.replace(F.lit(ANY_PATTERN), F.lit("<cards>"), F.coalesce(cards, F.lit(NO_CARDS)))
+    possible = "|".join((ANY_PATTERN.replace("<cards>", NO_CARDS), NUMBER_RUN))
+    return F.when(text.rlike("[0-9@=:]") & text.rlike(possible), bind(pattern, replaced)).otherwise(text)
 
 
 def with_pseudonyms(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
