@@ -6,6 +6,11 @@ another card number with a right check digit, a date another date.  The same
 value gives the same pseudonym in every document, and different values never
 share one.  All of it is built from column expressions, row by row, so nothing
 is shuffled.
+
+Not looked for: names and postal addresses, IPv6 addresses, dates with month
+names or two-digit years, phone numbers of seven digits or with an extension,
+unbroken ten digits that start with 0 or 1 (mostly times and counters), and
+credentials without one of the listed names before them, AKIA keys excepted.
 """
 
 from __future__ import annotations
@@ -20,10 +25,11 @@ ROUNDS = 8
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "credential": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
-                  r"|(?<!\w)(?:password|passwd|token|secret|api_key)\s?[=:]\s?\"?[^\s\"]{8,}+",
-    "date": r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w-]|[.]\d)",
+                  r"|(?<!\w)(?i:password|passwd|token|secret|api_key)\s?[=:]\s?\"?[^\s\"]{8,}+",
+    "date": r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}(?=T\d{2}|(?![\w-]|[.]\d))"
+            r"|(?:\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w-]|[.]\d))",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|[.]\d)",
-    "phone": r"(?<!\w)(?:\+1[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)"
+    "phone": r"(?<!\w)(?:\+1[ .-]?)?(?:(?:\(?\d{3}\)?[ .-]|\(\d{3}\))\d{3}[ .-]\d{4}|[2-9]\d{9})(?!\w)"
              r"|(?<!\w)\+[2-9]\d{0,2}(?:[ .-]?(?!<cards>)\(?\d{2,4}\)?){2,4}(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<!\w)<cards>",
