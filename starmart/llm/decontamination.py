@@ -6,7 +6,8 @@ every document queries the index.  As in block-max WAND, a passage is scored
 against a block only if the block's largest impacts could lift one of its
 items over the threshold, and the most frequent words, which together cannot
 do that alone, never start a candidate.  Items that pass are verified by the
-overlap of their question and answer with the passage.
+overlap of their question and answer with the passage.  Items of fewer words
+than a shingle must recur word for word.
 """
 
 from __future__ import annotations
@@ -70,10 +71,11 @@ class BenchmarkIndex:
 
     @classmethod
     def build(cls, rows: list[tuple[int, str | None]], k1: float = 1.2, b: float = 0.75) -> BenchmarkIndex:
-        """Index (item_id, text) rows.  Items of fewer words than a shingle
-        prove nothing and are left out, null texts among them."""
-        texts = [(item_id, text, hash_text(text).tolist()) for item_id, text in rows if text and item_id is not None]
-        texts = sorted((t for t in texts if len(t[2]) >= SHINGLE_WORDS), key=lambda t: (len(t[2]), t[0], t[1]))
+        """Index (item_id, text) rows.  Items without words are left out, null
+        texts among them."""
+        texts = [(item_id, text, hash_text(text, True).tolist()) for item_id, text in rows
+                 if text and item_id is not None]
+        texts = sorted((t for t in texts if t[2]), key=lambda t: (len(t[2]), t[0], t[1]))
         index = cls()
         if not texts:
             return index
@@ -84,7 +86,8 @@ class BenchmarkIndex:
             impacts = {word: np.log1p((len(texts) - seen_in[word] + 0.5) / (seen_in[word] + 0.5))
                        * n * (k1 + 1) / (n + k1 * (1 - b + b * len(words) / mean)) for word, n in Counter(words).items()}
             total = sum(impacts.values())
-            question, answer = (hash_text(part).tolist() for part in split_item(text))
+            question, answer = ((hash_text(part, True).tolist() for part in split_item(text))
+                                if len(words) >= SHINGLE_WORDS else (words, words))
             items.append(_Item(item_id, {word: float(v / total) for word, v in impacts.items()},
                                _shingles(question or answer), set(answer or question)))
         index.window = max(len(words) for *_, words in texts)
@@ -142,7 +145,7 @@ class BenchmarkIndex:
         found: dict = {}
         if not self.blocks or not len(texts):
             return found
-        words, first = word_hashes(texts)
+        words, first = word_hashes(texts, characters=True)
         passage, at = [], None
         for row, start, block in self._candidates(words, first):
             if at != (row, start):

@@ -1,8 +1,9 @@
 """Word hashes of Arrow string columns, computed on whole buffers with numpy.
 
 A word is a run of letters and digits, folded to lower case (ASCII and the
-Latin-1 letters); bytes of other scripts count as letters.  Exact words are
-runs of anything but ASCII white space, taken as they are.  A word's 64-bit
+Latin-1 letters); bytes of other scripts count as letters.  On request, each
+character of a script without blanks is a word.  Exact words are runs of
+anything but ASCII white space, taken as they are.  A word's 64-bit
 hash depends on nothing but the word, so hashes agree across batches, tasks
 and runs.
 """
@@ -69,10 +70,33 @@ def _cut(table: np.ndarray, data: np.ndarray, start: int, stop: int, end: int) -
     return stop
 
 
-def word_hashes(column: pa.Array, prefix: int | None = None, exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def _split_characters(part: np.ndarray, folded: np.ndarray) -> np.ndarray:
+    """Where words begin or end because a character is a word of its own:
+    Chinese, Japanese, Thai, Lao, Burmese and Khmer.  Their punctuation is
+    taken out of ``folded``."""
+    lead = np.flatnonzero((part[:-2] >= 0xE0) & (part[:-2] <= 0xF0)) if len(part) > 2 else np.zeros(0, np.int64)
+    one, two, three = (part[lead + i].astype(np.int64) for i in range(3))
+    code = (one & 15) << 12 | (two & 63) << 6 | three & 63
+    mark = (one < 0xF0) & ((code >= 0x3000) & (code <= 0x3004) | (code >= 0x3008) & (code <= 0x3020)
+                           | (code >= 0xFF01) & (code <= 0xFF0F) | (code >= 0xFF1A) & (code <= 0xFF20))
+    for i in range(3):
+        folded[lead[mark] + i] = 0
+    wide = (one == 0xF0) & (two >= 0xA0) & (two <= 0xB3)
+    own = wide | (one < 0xF0) & ((code >= 0x3005) & (code <= 0x9FFF) & ~((code >= 0x3130) & (code <= 0x318F))
+                                 | (code >= 0x0E00) & (code <= 0x0EFF) | (code >= 0x1000) & (code <= 0x109F)
+                                 | (code >= 0x1780) & (code <= 0x17FF) | (code >= 0xF900) & (code <= 0xFAFF)) & ~mark
+    edges = np.zeros(len(part) + 4, bool)
+    edges[lead[own]] = True
+    edges[lead[own] + np.where(wide[own], 4, 3)] = True
+    return edges[:len(part)]
+
+
+def word_hashes(column: pa.Array, prefix: int | None = None, exact: bool = False,
+                characters: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``column`` in order, and the index of each row's
     first word (with the total at the end).  With ``prefix``, only the first
-    so many bytes of each word count."""
+    so many bytes of each word count.  With ``characters``, scripts without
+    blanks are split into characters."""
     data, offsets = string_buffer(column)
     table = _EXACT if exact else _FOLD
     hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -86,8 +110,11 @@ def word_hashes(column: pa.Array, prefix: int | None = None, exact: bool = False
         if not exact:
             accented = (part[:-1] == 0xC3) & (part[1:] >= 0x80) & (part[1:] <= 0x9E)
             folded[1:][accented] += 0x20
+        edges = _split_characters(part, folded) if characters and (part >= 0xE0).any() else None
         begins = folded != 0
         begins[1:] &= folded[:-1] == 0
+        if edges is not None:
+            begins |= edges & (folded != 0)
         rows = offsets[np.searchsorted(offsets, start):np.searchsorted(offsets, stop)] - start
         begins[rows] = folded[rows] != 0
         at = np.flatnonzero(begins)
@@ -107,6 +134,6 @@ def word_hashes(column: pa.Array, prefix: int | None = None, exact: bool = False
     return np.concatenate(hashes), np.searchsorted(places, offsets)
 
 
-def hash_text(text: str) -> np.ndarray:
+def hash_text(text: str, characters: bool = False) -> np.ndarray:
     """Word hashes of one text."""
-    return word_hashes(pa.array([text], pa.string()))[0]
+    return word_hashes(pa.array([text], pa.string()), characters=characters)[0]
