@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .store import stored
 from .words import hash_text, word_hashes
 
 #: Share of an item's own BM25 score that a passage must reach.
@@ -54,6 +55,17 @@ class _Item:
     answer: set[int]
 
 
+@dataclass
+class Statistics:
+    """What the scores of items depend on besides the items themselves."""
+
+    items: int
+    mean_words: float
+    most_words: int
+    #: In how many items each word occurs.
+    seen_in: dict[int, int]
+
+
 @dataclass
 class BenchmarkIndex:
     """An inverted index of one bounded set of benchmark items."""
@@ -70,27 +82,30 @@ class BenchmarkIndex:
     bloom: np.ndarray = field(default_factory=lambda: np.zeros(1 << _BLOOM_BITS, bool))
 
     @classmethod
-    def build(cls, rows: list[tuple[int, str | None]], k1: float = 1.2, b: float = 0.75) -> BenchmarkIndex:
+    def build(cls, rows: list[tuple[int, str | None]], whole: Statistics | None = None, k1: float = 1.2,
+              b: float = 0.75) -> BenchmarkIndex:
         """Index (item_id, text) rows.  Items without words are left out, null
-        texts among them."""
+        texts among them.  ``whole`` describes the benchmark that the rows are
+        a part of; without it they are all of it."""
         texts = [(item_id, text, hash_text(text, True).tolist()) for item_id, text in rows
                  if text and item_id is not None]
         texts = sorted((t for t in texts if t[2]), key=lambda t: (len(t[2]), t[0], t[1]))
         index = cls()
         if not texts:
             return index
-        seen_in = Counter(word for *_, words in texts for word in set(words))
-        mean = sum(len(words) for *_, words in texts) / len(texts)
+        whole = whole or Statistics(len(texts), sum(len(words) for *_, words in texts) / len(texts), len(texts[-1][2]),
+                                    Counter(word for *_, words in texts for word in set(words)))
         items = []
         for item_id, text, words in texts:
-            impacts = {word: np.log1p((len(texts) - seen_in[word] + 0.5) / (seen_in[word] + 0.5))
-                       * n * (k1 + 1) / (n + k1 * (1 - b + b * len(words) / mean)) for word, n in Counter(words).items()}
+            impacts = {word: np.log1p((whole.items - whole.seen_in[word] + 0.5) / (whole.seen_in[word] + 0.5))
+                       * n * (k1 + 1) / (n + k1 * (1 - b + b * len(words) / whole.mean_words))
+                       for word, n in Counter(words).items()}
             total = sum(impacts.values())
             question, answer = ((hash_text(part, True).tolist() for part in split_item(text))
                                 if len(words) >= SHINGLE_WORDS else (words, words))
             items.append(_Item(item_id, {word: float(v / total) for word, v in impacts.items()},
                                _shingles(question or answer), set(answer or question)))
-        index.window = max(len(words) for *_, words in texts)
+        index.window = whole.most_words
         index.blocks = [items[i:i + BLOCK_ITEMS] for i in range(0, len(items), BLOCK_ITEMS)]
         postings: dict[int, dict[int, float]] = defaultdict(dict)
         index.rest = np.zeros(len(index.blocks))
@@ -170,13 +185,35 @@ class BenchmarkIndex:
         return found
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(part, text) to (part, length in words, distinct words)."""
+    for batch in batches:
+        words, first = word_hashes(batch.column(1), characters=True)
+        own = [np.unique(words[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(first), pa.int64()),
+                                          pa.array(own, pa.list_(pa.int64()))], names=["part", "length", "words"])
+
+
 def benchmark_indexes(items: DataFrame, items_per_index: int = 4096) -> Iterator[BenchmarkIndex]:
     """Indexes of at most about ``items_per_index`` items (item_id, text) each,
-    so that each is small enough to broadcast however large the benchmark."""
+    so that each is small enough to broadcast however large the benchmark.
+    Scores do not depend on how the items are dealt to the indexes."""
+    items = items.select(F.col("item_id").cast("long"), "text")
     parts = max(1, -(-items.count() // items_per_index))
+    if parts == 1:
+        yield BenchmarkIndex.build([tuple(row) for row in items.collect()])
+        return
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    counted = stored(items.where("item_id is not null").select("part", "text").mapInArrow(
+        _item_words, "part long, length long, words array<long>").where("length > 0"), "item-words")
+    count, mean, most = counted.agg(F.count("*"), F.avg("length"), F.max("length")).first()
+    words = counted.select("part", F.explode("words").alias("word"))
+    seen_in = stored(words.distinct().join(words.groupBy("word").agg(F.count("*").alias("seen_in")), "word"),
+                     "item-word-counts")
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        yield BenchmarkIndex.build([tuple(row) for row in own.select(F.col("item_id").cast("long"), "text").collect()])
+        seen = {row.word % (1 << 64): row.seen_in for row in seen_in.where(F.col("part") == part).collect()}
+        own = items.where(F.col("part") == part).select("item_id", "text").collect()
+        yield BenchmarkIndex.build([tuple(row) for row in own], Statistics(count, mean, most, seen) if count else None)
 
 
 def find_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
