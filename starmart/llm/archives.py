@@ -24,7 +24,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.fs
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import join_path
@@ -41,18 +41,28 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def format_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def _record_id(page_id: int | None) -> str:
+    return f"<urn:page:{'none' if page_id is None else page_id}>"
+
+
+def _page_id(record_id: str | None) -> int | None:
+    """The page that a record id names; a page without an id is ``none``."""
+    number = record_id and record_id.removeprefix("<urn:page:")[:-1]
+    return int(number) if number and number != "none" else None
+
+
+def format_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One archive record: a response with its payload, or a revisit that
     names the record with the same payload and keeps only the HTTP head."""
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = head.encode() + (payload if refers_to is None else b"")
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": _record_id(page_id),
         "WARC-Date": date,
         "WARC-Target-URI": quote(url, safe="%/:=&?~#+!$,;'@()*[]") if url else None,
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
-        "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
+        "WARC-Refers-To": None if refers_to is None else _record_id(refers_to),
         "WARC-Profile": None if refers_to is None else _PROFILE,
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": str(len(block)),
@@ -72,9 +82,8 @@ def parse_record(record: bytes) -> dict:
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     if fields["WARC-Type"] == "response" and (len(payload) != length or payload_digest(payload) != digest):
         raise ValueError(f"damaged payload in {fields['WARC-Record-ID']}")
-    number = lambda name: int(fields[name].removeprefix("<urn:page:")[:-1]) if name in fields else None
-    return {"page_id": number("WARC-Record-ID"), "payload_bytes": length, "payload_digest": digest,
-            "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To"),
+    return {"page_id": _page_id(fields["WARC-Record-ID"]), "payload_bytes": length, "payload_digest": digest,
+            "record_type": fields["WARC-Type"], "refers_to": _page_id(fields.get("WARC-Refers-To")),
             "url": fields.get("WARC-Target-URI"), "payload": payload if fields["WARC-Type"] == "response" else None}
 
 
@@ -114,22 +123,28 @@ def read_archive(uri: str) -> Iterator[bytes]:
             raise ValueError(f"{uri} ends within a record")
 
 
+def _digest() -> Column:
+    return F.sha1(F.coalesce("html", F.lit("")).cast("binary"))
+
+
 def repeated_payloads(pages: DataFrame) -> DataFrame:
-    """(page_id, refers_to) of every page whose payload also belongs to a page
-    with a larger id; refers_to is the largest."""
-    digests = stored(pages.select("page_id", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest")),
-                     "digests")
+    """(repeat_id, repeat_digest, refers_to), once for every page and payload
+    that also belongs to a page with a larger id; refers_to is the largest.  A
+    null id is smaller than all others."""
+    digests = stored(pages.select("page_id", _digest().alias("digest")).distinct(), "digests")
     last = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"))
-    return digests.join(last, "digest").where("page_id < refers_to").select(F.col("page_id").alias("repeat_id"),
-                                                                           "refers_to")
+    return (digests.join(last, "digest").where("page_id < refers_to or page_id is null and refers_to is not null")
+            .select(F.col("page_id").alias("repeat_id"), F.col("digest").alias("repeat_digest"), "refers_to"))
 
 
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = 1 << 28, sample_rows: int = 400) -> DataFrame:
     """Archive every row of ``pages`` (page_id, url, html) under ``folder``.
 
     Of pages with equal payloads the one with the largest id is a response
-    and the others revisit it.  A null html is an empty payload; a null url is
-    left out.  Files hold about ``file_bytes`` of compressed records.  About
+    and the others revisit it.  Rows that share a page_id are told apart by
+    their payloads, and every row gives one record; a page without an id counts
+    as the smallest.  A null html is an empty payload; a null url is left out.
+    Files hold about ``file_bytes`` of compressed records.  About
     ``sample_rows`` records, picked by a hash of their id, make the dictionary.
     Returns the files as (file, records).
     """
@@ -166,7 +181,9 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 1 << 28, sam
             yield pa.RecordBatch.from_pydict({"file": [name for name, _ in written],
                                               "records": pa.array([n for _, n in written], pa.int64())})
 
-    rows = pages.join(repeated_payloads(pages), F.col("page_id") == F.col("repeat_id"), "left")
+    # By page as well as payload: a payload that many pages share stays spread.
+    rows = pages.join(repeated_payloads(pages), F.col("page_id").eqNullSafe(F.col("repeat_id"))
+                      & (_digest() == F.col("repeat_digest")), "left")
     return stored(rows.select("page_id", "url", "html", "refers_to").mapInArrow(write, "file string, records long"),
                   "archive-files")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections import Counter
 
 from starmart.llm.archives import read_archive, read_archives, write_archives
 
@@ -29,6 +30,15 @@ def test_round_trip(spark, scratch):
     assert len(one) == files.first().records and one[0].startswith(b"WARC/1.1\r\nWARC-Type: ")
 
 
+def test_pages_that_share_an_id_or_have_none(spark, scratch):
+    rows = [(1, "x"), (1, "y"), (2, "x"), (3, "z"), (3, "z"), (3, "z"), (4, "z"), (None, "x"), (None, "n"), (5, "e"), (5, "e")]
+    pages = spark.createDataFrame([(i, None, html) for i, html in rows], "page_id long, url string, html string")
+    got = read_archives(write_archives(pages, scratch + "/shared")).collect()
+    found = Counter((r.page_id, r.refers_to, r.payload and bytes(r.payload).decode()) for r in got)
+    assert found == Counter([(1, 2, None), (1, None, "y"), (2, None, "x"), (3, 4, None), (3, 4, None), (3, 4, None),
+                             (4, None, "z"), (None, 2, None), (None, None, "n"), (5, None, "e"), (5, None, "e")])
+
+
 def test_empty_table(spark, scratch):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(write_archives(pages, scratch + "/none")).count() == 0
