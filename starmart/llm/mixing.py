@@ -28,6 +28,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def _row_key() -> Column:
+    """Tells rows apart that share a doc_id or have none."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "source", "text")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add ``nth``, which tells rows with the same row_key apart."""
+    return rows.withColumn("nth", F.row_number().over(W.partitionBy("row_key").orderBy("row_key")))
+
+
 def allot(sources: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """Add ``target``, the words that each source gives to the mix.
 
@@ -65,16 +75,20 @@ def plan_mix(docs: DataFrame, schedules: DataFrame, max_passes: int = MAX_PASSES
     start_weight and end_weight (each 0 or more, one of them positive) for
     every source, null among them.  Returns one row per document: doc_id,
     source, size (words), source_size, target, taken (words given to the mix,
-    repeats counted) and moments, an ascending array with an entry from 0 to 1
-    for each time the document is used.
+    repeats counted), moments, an ascending array with an entry from 0 to 1 for
+    each time the document is used, and row_key, by which
+    ``in_training_order`` finds the row again.
 
     Whole passes over a source come first; the rest of its target is filled
     with documents in the order of a hash of their id, so reruns agree.
     Documents without words are used in every whole pass and take nothing.
-    Rows that repeat a doc_id are planned one by one.  No rows give no rows.
+    Rows that repeat a doc_id or have none are planned one by one.  No rows
+    give no rows.
     """
     sizes = stored(docs.select(F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size"),
-                               F.xxhash64(F.col("doc_id").cast("long")).alias("ticket"))
+                               _row_key().alias("row_key"))
+                   .withColumn("ticket", F.when(F.col("doc_id").isNull(), F.col("row_key"))
+                               .otherwise(F.xxhash64("doc_id")))
                    .withColumn("bucket", F.pmod("ticket", F.lit(BUCKETS)).cast("int")), "sizes")
     buckets = sizes.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
     totals = allot(buckets.groupBy("source").agg(F.sum("bucket_size").alias("source_size"))
@@ -98,15 +112,17 @@ def plan_mix(docs: DataFrame, schedules: DataFrame, max_passes: int = MAX_PASSES
             .select("doc_id", "source", "size", "source_size", "target", (F.col("used") * F.col("size")).alias("taken"),
                     F.when(F.col("used") > 0, F.transform(F.sequence(F.lit(1), F.greatest("used", F.lit(1))),
                                                           lambda nth: moment(share(nth))))
-                    .otherwise(F.array().cast("array<double>")).alias("moments")))
+                    .otherwise(F.array().cast("array<double>")).alias("moments"), "row_key"))
 
 
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """``docs`` range-sorted by the moments of ``plan``, repeats included,
-    with the moment as last column ``position``."""
-    times = plan.select(F.col("doc_id").alias("planned_id"), F.explode("moments").alias("planned_at")).distinct()
-    rows = docs.drop("position").join(times, F.col("doc_id") == F.col("planned_id")).drop("planned_id")
-    return rows.withColumnRenamed("planned_at", "position").orderBy("position", "doc_id")
+    with the moment as last column ``position``.  Each row gets the moments
+    planned for one row of its doc_id, source and text."""
+    times = _numbered(plan.select("row_key", "moments"))
+    rows = _numbered(docs.drop("position").withColumn("row_key", _row_key())).join(times, ["row_key", "nth"])
+    return (rows.withColumn("position", F.explode("moments")).drop("row_key", "nth", "moments")
+            .orderBy("position", "doc_id"))
 
 
 def cyclic_schedules(docs: DataFrame, cycle: list[tuple[float, float]]) -> DataFrame:

@@ -62,6 +62,17 @@ def test_weights_change_over_time(docs):
     assert early.count("a") > 3 * early.count("b") and late.count("b") > 3 * late.count("a")
 
 
+def test_each_row_is_used_as_often_as_planned(spark):
+    rows = [(None, f"text {i % 7}", "a") for i in range(20)] + [(1, "same", "a")] * 3 + [(1, "other text", "b"), (2, "x", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = plan_mix(docs, cyclic_schedules(docs, [(1.0, 1.0), (4.0, 4.0)]))
+    mixed = in_training_order(docs, plan)
+    assert mixed.columns == ["doc_id", "text", "source", "position"]
+    want = sorted((r.doc_id or 0, r.source, r.size, m) for r in plan.collect() for m in r.moments)
+    assert sorted((r.doc_id or 0, r.source, len(r.text.split()), r.position) for r in mixed.collect()) == want
+    assert any(i == 0 for i, *_ in want)
+
+
 def test_empty_table(docs):
     none = docs.limit(0)
     assert plan_mix(none, cyclic_schedules(none, [(1.0, 1.0)])).count() == 0
