@@ -21,12 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .store import stored
-from .words import word_hashes
+from .words import word_groups, word_hashes
 
 #: Words of the sequences that anchor a window.
 ANCHOR_WORDS = 12
-#: Words handled at a time, unless one text is longer.
-GROUP_WORDS = 1 << 17
 
 _BASE = 0xD1342543DE82EF95
 _RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
@@ -62,15 +60,6 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _groups(first: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of rows with about ``GROUP_WORDS`` words each."""
-    row = 0
-    while row < len(first) - 1:
-        end = max(row + 1, int(np.searchsorted(first, first[row] + GROUP_WORDS, "right")) - 1)
-        yield row, end
-        row = end
-
-
 def runs_of_windows(words: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """(row, start within the row, windows, anchor, context) of every run;
     the context is a hash of all words that the run's windows cover."""
@@ -126,7 +115,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         for batch in batches:
             words, first = word_hashes(batch.column(1), exact=True)
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for one, two in _groups(first):
+            for one, two in word_groups(first):
                 row, start, count, anchor, context = runs_of_windows(
                     words[first[one]:first[two]], first[one:two + 1] - first[one], window)
                 if len(row):

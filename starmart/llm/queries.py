@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from ..sources.reader import source_path
-from . import archives, decontamination, extraction, mixing, passages, pseudonyms, simhash, toxicity
+from . import archives, decontamination, extraction, filter_audit, interleaving, mixing, passages, periodicity
+from . import pseudonyms, simhash, toxicity
 
 #: Weights of successive sources at the start and the end of training.  The
 #: first kind (5 on average) leads early, the others (2 and 1) gain later.
@@ -79,3 +80,35 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", toxicity.held_out("doc_id").alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document, with its size in a shard file."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, folder, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    dealt = interleaving.interleave(docs, shards=8, key=("doc_id", "size", "text_crc32"))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs it has, the longest of them (of equals the
+    first, with the shortest period), and digests of all runs and of the text
+    without them."""
+    found = periodicity.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+                    F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+                    F.expr("longest.length * 1000 div -longest.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes, per source and in every order of filters."""
+    sets = filter_audit.failure_sets(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return filter_audit.audit_orders(sets)

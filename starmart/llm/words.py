@@ -10,11 +10,15 @@ and runs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 #: Text bytes hashed at a time; longer texts are cut between words.
 CHUNK_BYTES = 1 << 20
+#: Words of several texts handled at a time, unless one text is longer.
+GROUP_WORDS = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
@@ -134,6 +138,16 @@ def word_hashes(column: pa.Array, prefix: int | None = None, exact: bool = False
     return np.concatenate(hashes), np.searchsorted(places, offsets)
 
 
+def word_groups(first: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of rows with about ``GROUP_WORDS`` words each, given the index of
+    each row's first word."""
+    row = 0
+    while row < len(first) - 1:
+        end = max(row + 1, int(np.searchsorted(first, first[row] + GROUP_WORDS, "right")) - 1)
+        yield row, end
+        row = end
+
+
 def hash_text(text: str, characters: bool = False) -> np.ndarray:
     """Word hashes of one text."""
     return word_hashes(pa.array([text], pa.string()), characters=characters)[0]
