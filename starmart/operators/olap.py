@@ -18,10 +18,16 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Log2 of the registers of a sketch of different values; 13 keeps the
+#: standard error near 1%.
+SKETCH_SIZE = 13
+
 
 @dataclass(frozen=True)
 class Measure:
-    """An additive measure: ``kind`` is ``sum`` or ``count`` of ``expr``."""
+    """A measure whose partial values can be merged.  ``kind`` is ``sum``,
+    ``count`` or ``distinct`` of ``expr``; the last gives a sketch, which
+    ``hll_sketch_estimate`` turns into the number of different values."""
 
     name: str
     kind: str
@@ -31,10 +37,14 @@ class Measure:
         return F.col(self.expr) if isinstance(self.expr, str) else self.expr
 
     def partial(self) -> Column:
+        if self.kind == "distinct":
+            return F.hll_sketch_agg(self.column(), SKETCH_SIZE).alias(self.name)
         agg = F.sum if self.kind == "sum" else F.count
         return agg(self.column()).alias(self.name)
 
     def final(self) -> Column:
+        if self.kind == "distinct":
+            return F.hll_union_agg(self.name).alias(self.name)
         if self.kind == "count":
             return F.sum(self.name).cast("bigint").alias(self.name)
         return F.sum(self.name).alias(self.name)

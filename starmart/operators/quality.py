@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def outside_domain(df: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:
     """Rows whose value is known and not one of ``allowed`` (exact match)."""
     c = F.col(column)
@@ -32,11 +31,13 @@ def equal_to(df: DataFrame, column: str, value) -> DataFrame:
 
 
 def orphans(child: DataFrame, foreign_key: str, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows with a known key that is not among the parent keys.  A NULL
-    child key refers to nothing and is not an orphan."""
+    """Child rows whose key is not among the parent keys.  A NULL child key
+    refers to nothing and is not an orphan, unless the parent has no rows at
+    all: then every child row is one."""
     keys = parent.select(F.col(key).alias("__key"))
-    return (child.where(F.col(foreign_key).isNotNull())
-            .join(keys, F.col(foreign_key) == F.col("__key"), "left_anti"))
+    no_parent = keys.agg(F.count(F.lit(1)) == 0).scalar()
+    return (child.join(keys, F.col(foreign_key) == F.col("__key"), "left_anti")
+            .where(F.col(foreign_key).isNotNull() | no_parent))
 
 
 def repeated_groups(df: DataFrame, keys: Sequence[str], counted: str,

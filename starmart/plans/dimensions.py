@@ -9,7 +9,7 @@ they meet a reference table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,6 +83,11 @@ def membership_versions(records: DataFrame) -> DataFrame:
     return pairs.withColumn("version", F.dense_rank().over(window))
 
 
+def version_key(membershiptype: str, version: str) -> Column:
+    """The key of a dimension version: its type, ``_`` and its number."""
+    return F.concat(F.col(membershiptype), F.lit("_"), F.col(version).cast("string"))
+
+
 def membership_scd(records_2: DataFrame, membershiptype: DataFrame,
                    promotion_2: DataFrame) -> DataFrame:
     """Versioned membership dimension: one row per joined record.
@@ -98,8 +103,7 @@ def membership_scd(records_2: DataFrame, membershiptype: DataFrame,
         (F.col("membershiptypeid") == F.col("v_type")) &
         F.col("joindate").eqNullSafe(F.col("v_date")))
     return keyed.select(
-        F.concat(F.col("membershiptypeid"), F.lit("_"),
-                 F.col("version").cast("string")).alias("membershiptypeid"),
+        version_key("membershiptypeid", "version").alias("membershiptypeid"),
         "membershipname", "passid", "joindate", "enddate", "promotion",
         F.col("fee").cast(T.DecimalType(18, 4)).alias("fee"),
         F.when(F.year("enddate") == CURRENT_YEAR, F.lit("Y")).otherwise(F.lit("N"))

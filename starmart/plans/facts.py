@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from ..functions import age_category, date_key, fare_class, flight_type
 from ..operators import semi_join
-from .dimensions import membership_records, route_countries
+from .dimensions import membership_records, route_countries, version_key
 
 PAID = T.DecimalType(22, 2)
 PROFIT = T.DecimalType(23, 2)
@@ -89,6 +89,21 @@ def membership_fact_l0(records_2: DataFrame, membershiptype: DataFrame,
                     F.col("total_membershipsales").cast(SALES).alias("total_membershipsales")))
 
 
+def membership_fact_versioned(fact_l0: DataFrame, versions: DataFrame) -> DataFrame:
+    """The detail membership fact with the dimension's versioned key, such as
+    ``M3_17``, in place of the plain type.
+
+    ``versions`` is :func:`.dimensions.membership_versions` of the dimension's
+    own records, so every fact row finds one version, and none is lost when
+    the two are joined on the key.  It has a row per type and join date,
+    however many records there are."""
+    found = versions.select(F.col("membershiptypeid").alias("v_type"), F.col("joindate").alias("v_date"), "version")
+    keyed = fact_l0.join(found, (F.col("membershiptypeid") == F.col("v_type")) &
+                         F.col("joindate").eqNullSafe(F.col("v_date")))
+    return keyed.select(version_key("membershiptypeid", "version").alias("membershiptypeid"),
+                        *[name for name in fact_l0.columns if name != "membershiptypeid"])
+
+
 def membership_fact_l2(fact_l0: DataFrame) -> DataFrame:
     """New members and fees per type, age and join date, with the age then
     replaced by its category without regrouping, so keys may repeat."""
@@ -140,12 +155,6 @@ def ticket_pair_totals(tickets: DataFrame) -> DataFrame:
         F.count("passid").alias("tickets"))
 
 
-def by_flight(tickets: DataFrame) -> DataFrame:
-    """Tickets shuffled so that grouping per flight and anything finer, and a
-    join on the flight, need no further shuffle."""
-    return tickets.repartition("flightid")
-
-
 def _agent_profit(paid: str = "paid", paid_tickets: str = "paid_tickets"):
     """Sum of ``totalpaid - fare`` over tickets with a known payment, from
     totals: the fare is one per flight, so the sum is ``paid - fare * n``.
@@ -155,10 +164,11 @@ def _agent_profit(paid: str = "paid", paid_tickets: str = "paid_tickets"):
 
 def ticket_fact_rows(pairs: DataFrame, flights: DataFrame, passengers_2: DataFrame) -> DataFrame:
     """Detail fact rows from :func:`ticket_pair_totals`: each pair joins its
-    flight context, then its passenger."""
+    passenger, then its flight context, whose many columns are thus never
+    shuffled with the pairs."""
     passengers = passengers_2.select("passid", "age", "nationality")
-    joined = (pairs.join(flights.select(*FLIGHT_COLUMNS), "flightid")
-              .join(passengers, "passid"))
+    joined = (pairs.join(passengers, "passid")
+              .join(flights.select(*FLIGHT_COLUMNS), "flightid"))
     return joined.select(
         "flightid", "airlineid", "passid", "age", "fare", F.col("flightdate").alias("dateid"),
         "nationality", "sourceairportid", "destairportid",
@@ -171,9 +181,13 @@ def ticket_fact_rows(pairs: DataFrame, flights: DataFrame, passengers_2: DataFra
 def transaction_fact_l0(tickets: DataFrame, flights: DataFrame,
                         passengers_2: DataFrame) -> DataFrame:
     """Paid, agent profit and tickets per flight and passenger, with raw age,
-    fare, date and countries.  ``flights`` is :func:`flight_context`."""
-    pairs = ticket_pair_totals(by_flight(tickets.select("flightid", "passid", "totalpaid")))
-    return ticket_fact_rows(pairs, flights, passengers_2)
+    fare, date and countries.  ``flights`` is :func:`flight_context`.
+
+    Pairs are totalled first, which spreads a crowded flight over its
+    passengers and a busy passenger over their flights.  Each of the two joins
+    then has a shuffle of its own, which adaptive execution can split where one
+    flight or passenger holds a large share of the pairs."""
+    return ticket_fact_rows(ticket_pair_totals(tickets), flights, passengers_2)
 
 
 def transaction_fact_l2(tickets: DataFrame, flights: DataFrame,
@@ -182,11 +196,12 @@ def transaction_fact_l2(tickets: DataFrame, flights: DataFrame,
     ``DDMMYYYY`` key and age, class and flight-type codes.
 
     Tickets meet the passengers first; only the grouped rows meet the flight
-    context.  The class compares the group's summed payment with the
+    context.  However crowded a flight is, it has no more groups than there are
+    ages and nationalities.  The class compares the group's summed payment with the
     fare.  Age is dropped without regrouping, so rows may repeat.
     """
     passengers = passengers_2.select("passid", "age", "nationality")
-    groups = (by_flight(tickets.select("flightid", "passid", "totalpaid").join(passengers, "passid"))
+    groups = (tickets.select("flightid", "passid", "totalpaid").join(passengers, "passid")
               .groupBy("flightid", "age", "nationality")
               .agg(F.sum("totalpaid").alias("paid"),
                    F.count("totalpaid").alias("paid_tickets"),

@@ -255,6 +255,13 @@ def fact_membership_l0(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir).membership_fact_l0
 
 
+def fact_membership_versioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The detail membership fact with the keys of the versioned dimension."""
+    wh = _wh(spark, source_dir)
+    records = dimensions.membership_records(wh.membershipjoinrecords_2, wh.membershiptype_2, wh.promotion_2)
+    return facts.membership_fact_versioned(wh.membership_fact_l0, dimensions.membership_versions(records))
+
+
 def fact_transaction_l2(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir).transaction_fact_l2
 

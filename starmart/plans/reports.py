@@ -165,15 +165,14 @@ def _profit_cube(rows: DataFrame, type_label: str, named: bool) -> DataFrame:
 def agent_profit_cube_l2(fact_l2: DataFrame, source_dim: DataFrame, dest_dim: DataFrame) -> DataFrame:
     """Per flight year, tickets and mean agent profit cubed by type, class,
     departure and arrival country (16 sets per year); most tickets first."""
-    rows = (fact_l2.join(_source_roles(source_dim), "sourceairportid")
-            .join(_dest_roles(dest_dim), "destairportid")
-            .select(year_from_key("dateid").alias("flight_year"),
-                    F.col("flighttypeid").alias("flight_type"),
-                    F.col("classid").alias("flight_class"),
-                    F.col("s_country").alias("source_country"),
-                    F.col("d_country").alias("destination_country"),
-                    F.col("total_passengers").alias("tickets"),
-                    F.col("total_agent_profit").alias("profit")))
+    # Grouped by airport first, so that few rows meet the airports.
+    pairs = (fact_l2.groupBy(year_from_key("dateid").alias("flight_year"), "flighttypeid", "classid",
+                             "sourceairportid", "destairportid")
+             .agg(F.sum("total_passengers").alias("tickets"), F.sum("total_agent_profit").alias("profit")))
+    rows = _with_countries(pairs, source_dim, dest_dim).select(
+        "flight_year", F.col("flighttypeid").alias("flight_type"), F.col("classid").alias("flight_class"),
+        F.col("s_country").alias("source_country"), F.col("d_country").alias("destination_country"),
+        "tickets", "profit")
     out = _profit_cube(rows, ANY_TYPES, named=True)
     return out.orderBy(F.col("number_of_transactions").desc_nulls_last())
 
@@ -193,17 +192,34 @@ def agent_profit_cube_l0(fact_l0: DataFrame) -> DataFrame:
     return out.orderBy(F.col("flight_year").asc_nulls_last())
 
 
-def agent_profit_cube_corrected(tickets: DataFrame) -> DataFrame:
-    """Each ticket classed alone (``First``, ``Business``, ``Economy``); real
-    NULLs stay NULL and rolled-up cells read ``Any ...``.  Most tickets first."""
-    rows = tickets.select(
+def ticket_profit_rows(tickets: DataFrame) -> DataFrame:
+    """Tickets as rows of the corrected profit cube: each classed alone
+    (``First``, ``Business``, ``Economy``), with its profit."""
+    return tickets.select(
         F.year("flightdate").alias("flight_year"),
         flight_type_label("source_country", "dest_country").alias("flight_type"),
         fare_class_label("totalpaid", "fare").alias("flight_class"),
         "source_country", F.col("dest_country").alias("destination_country"),
         F.lit(1).cast("bigint").alias("tickets"),
         (F.col("totalpaid") - F.col("fare")).alias("profit"))
-    out = _profit_cube(rows, ANY_TYPE, named=False)
+
+
+def profit_sums(rows: DataFrame) -> DataFrame:
+    """Rows of the profit cube summed to its finest cells.  Sums of separate
+    tickets can be put together and summed again."""
+    return rows.groupBy("flight_year", *_PROFIT_DIMS).agg(
+        F.sum("tickets").cast("bigint").alias("tickets"), F.sum("profit").cast(T.DecimalType(38, 2)).alias("profit"))
+
+
+def profit_cube_from_sums(sums: DataFrame) -> DataFrame:
+    """The corrected profit cube from rows of :func:`profit_sums`."""
+    return _profit_cube(sums, ANY_TYPE, named=False)
+
+
+def agent_profit_cube_corrected(tickets: DataFrame) -> DataFrame:
+    """The profit cube with each ticket classed alone; real NULLs stay NULL and
+    rolled-up cells read ``Any ...``.  Most tickets first."""
+    out = profit_cube_from_sums(ticket_profit_rows(tickets))
     return out.orderBy(F.col("number_of_transactions").desc_nulls_last())
 
 

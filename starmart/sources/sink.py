@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import join_path
+from ..session import join_path, new_run_dir
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -110,6 +110,17 @@ def publish(spark: SparkSession, df: DataFrame, root: str, name: str,
     return spark.read.parquet(path)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result to a folder of its own under the session's
+    shared storage and return it read back.
+
+    What is read twice is thus computed once, and a lost executor costs a
+    re-read, not the steps before."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def row_count(spark: SparkSession, root: str, name: str) -> int:
     """Rows of a published table (Parquet footers answer this cheaply)."""
     return read_table(spark, join_path(root, name)).count()

@@ -22,8 +22,7 @@ SKEW_CONF = {
 
 def _skewed_sources(spark) -> str:
     """Made-up tickets: passenger 1 (a shared guest account) holds a third of
-    them, flight 1 (a shuttle) another large share, plus repeats and a NULL
-    payment."""
+    them, flight 1 (a shuttle) another third, plus repeats and a NULL payment."""
     rnd = random.Random(7)
     flights = [(f, 1 + f % 3, "T1", DAY(2010, 1 + f % 12, 1 + f % 28), D(f"{50 + f}.00"))
                for f in range(1, 41)]
@@ -31,7 +30,7 @@ def _skewed_sources(spark) -> str:
     tickets = []
     for i in range(600):
         tickets.append((rnd.randint(1, 40), 1, D(f"{rnd.randint(10, 400)}.00")))
-    for i in range(500):
+    for i in range(700):
         tickets.append((1, rnd.randint(2, 300), D(f"{rnd.randint(10, 400)}.00")))
     for i in range(700):
         tickets.append((rnd.randint(1, 40), rnd.randint(2, 300), D(f"{rnd.randint(10, 400)}.00")))
@@ -61,7 +60,8 @@ def test_facts_exact_under_skew_splitting(spark):
             fact.collect()
             plan = fact._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
             split = [line for line in plan.splitlines() if "SortMergeJoin(skew=true)" in line]
-            assert len(split) == 1 and "passid" in split[0]
+            assert len(split) == 2 and {"passid", "flightid"} == {key for key in ("passid", "flightid")
+                                                                  for line in split if key in line.partition("]")[0]}
         for name in names:
             assert rows(name) == plain[name]
     finally:
