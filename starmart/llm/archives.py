@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -32,6 +33,8 @@ from .store import stored
 
 #: First bytes of a skippable frame that holds a dictionary.
 DICTIONARY_MAGIC = 0x184D2A5D
+#: How much of a page serves to build the dictionary.
+SAMPLE_CHARS = 1 << 15
 _READ_BYTES = 1 << 16
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -99,27 +102,31 @@ def build_dictionary(records: list[bytes], size: int = 1 << 16) -> bytes:
 
 
 def _open(uri: str) -> tuple[pa.fs.FileSystem, str]:
-    return pa.fs.FileSystem.from_uri(uri)
+    """The file system and path of a URI; Spark's name for S3 is understood."""
+    return pa.fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", uri))
 
 
 def read_archive(uri: str) -> Iterator[bytes]:
-    """The records of one archive file, read in small parts."""
+    """The records of one archive file, read in small parts.  A file that was
+    cut within a record raises an error."""
     files, path = _open(uri)
-    with files.open_input_stream(path) as stream:
+    # The frames are read here; by the ending of its name the file would be
+    # decompressed as a whole.
+    with files.open_input_stream(path, compression=None) as stream:
         magic, size = struct.unpack("<II", stream.read(8))
         if magic != DICTIONARY_MAGIC:
             raise ValueError(f"{uri} does not start with a dictionary")
         dictionary = stream.read(size)
         context = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
-        frame, parts = context.decompressobj(), []
+        frame, parts, begun = context.decompressobj(), [], False
         while data := stream.read(_READ_BYTES):
             while data:
                 parts.append(frame.decompress(data))
-                data = b""
+                data, begun = b"", True
                 if frame.eof:
                     yield b"".join(parts)
-                    data, frame, parts = frame.unused_data, context.decompressobj(), []
-        if any(parts):
+                    data, frame, parts, begun = frame.unused_data, context.decompressobj(), [], False
+        if begun:
             raise ValueError(f"{uri} ends within a record")
 
 
@@ -145,17 +152,18 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 1 << 28, sam
     their payloads, and every row gives one record; a page without an id counts
     as the smallest.  A null html is an empty payload; a null url is left out.
     Files hold about ``file_bytes`` of compressed records.  About
-    ``sample_rows`` records, picked by a hash of their id, make the dictionary.
+    ``sample_rows`` records, picked by a hash of their id, make the dictionary,
+    each with its first ``SAMPLE_CHARS`` characters.
     Returns the files as (file, records).
     """
+    files, path = _open(folder)
+    files.create_dir(path, recursive=True)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
     share = min(1.0, sample_rows / max(pages.count(), 1))
     sample = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 20)) < int(share * (1 << 20))).limit(2 * sample_rows)
     dictionary = build_dictionary([format_record(row.page_id, row.url, (row.html or "").encode(), None, date)
-                                   for row in sample.collect()])
-    files, path = _open(folder)
-    files.create_dir(path, recursive=True)
+                                   for row in sample.withColumn("html", F.left("html", F.lit(SAMPLE_CHARS))).collect()])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
@@ -168,7 +176,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 1 << 28, sam
                         stream.close()
                     name = join_path(folder, f"{uuid.uuid4().hex}.warc.zst")
                     where, path = _open(name)
-                    stream, size = where.open_output_stream(path), 0
+                    stream, size = where.open_output_stream(path, compression=None), 0
                     stream.write(struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary)
                     written.append([name, 0])
                 frame = compressor.compress(format_record(page_id.as_py(), url.as_py(), (html.as_py() or "").encode(),

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import struct
 from collections import Counter
 
+import pytest
+import zstandard
+
 from starmart.llm.archives import read_archive, read_archives, write_archives
 
 
@@ -42,3 +46,33 @@ def test_pages_that_share_an_id_or_have_none(spark, scratch):
 def test_empty_table(spark, scratch):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(write_archives(pages, scratch + "/none")).count() == 0
+
+
+def test_raw_bytes_hold_the_dictionary_and_records_that_are_read_alone(spark, scratch):
+    pages = spark.createDataFrame([(i, "u", f"<p>Page {i} of a long series of pages</p>" * 9) for i in range(50)],
+                                  "page_id long, url string, html string")
+    file = write_archives(pages.coalesce(1), scratch + "/raw").first()
+    path = file.file.removeprefix("file:")
+    data = open(path, "rb").read()
+    magic, size = struct.unpack("<II", data[:8])
+    assert magic == 0x184D2A5D
+    reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data[8:8 + size]))
+    # Skip to the fourth record by its offset and decode nothing else.
+    offsets = [8 + size]
+    while offsets[-1] < len(data):
+        frame = reader.decompressobj()
+        frame.decompress(data[offsets[-1]:])
+        offsets.append(len(data) - len(frame.unused_data))
+    assert len(offsets) == file.records + 1 == 51
+    record = reader.decompress(data[offsets[3]:offsets[4]])
+    assert record == list(read_archive(file.file))[3] and record.startswith(b"WARC/1.1\r\n")
+    for cut in (offsets[-2] + 1, offsets[-2] + 5, len(data) - 1):
+        with open(scratch + "/cut.warc.zst", "wb") as copy:
+            copy.write(data[:cut])
+        with pytest.raises(ValueError, match="ends within a record"):
+            list(read_archive(scratch + "/cut.warc.zst"))
+
+
+def test_unknown_storage_fails_before_any_work(spark):
+    with pytest.raises(ValueError):
+        write_archives(spark.range(1), "nowhere://bucket/archives")
