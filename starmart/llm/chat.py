@@ -1,7 +1,7 @@
 """Chat records of different layouts as canonical turns and training text.
 
-A record's layout is told by its schema fingerprint, a hash of its nested
-field paths, which selects a declarative mapping to turns.  Turns are written
+A record's layout is told by its schema fingerprint, a hash of its field names
+and how they are nested, which selects a declarative mapping to turns.  Turns are written
 with role markers; marker strings inside texts are escaped so that they can
 neither end a turn nor get lost.
 """
@@ -22,6 +22,9 @@ START, END = "<|im_start|>", "<|im_end|>"
 _MARKERS = r"(\|im_start\|>|\|im_end\|>|/?s>|/?INST\])"
 _PLAIN, _ESCAPED = r"([<\[])(\\*)" + _MARKERS, r"([<\[])\\(\\*)" + _MARKERS
 
+# The type of a field that holds neither an object nor a list.
+_PLAIN_TYPE = r": [A-Z]+(?:\(\d+, ?\d+\))?(?=[,>])"
+
 
 @dataclass(frozen=True)
 class ListLayout:
@@ -32,8 +35,8 @@ class ListLayout:
     text: str
 
     @property
-    def paths(self) -> list[str]:
-        return [self.items, f"{self.items}.{self.role}", f"{self.items}.{self.text}"]
+    def shape(self) -> str:
+        return f"OBJECT<{self.items}: ARRAY<OBJECT<{', '.join(sorted((self.role, self.text)))}>>>"
 
     def turns(self, record: Column) -> Column:
         kind = f"`{self.items}` array<struct<`{self.role}`:string,`{self.text}`:string>>"
@@ -49,8 +52,8 @@ class FlatLayout:
     fields: tuple[tuple[str, str], ...]
 
     @property
-    def paths(self) -> list[str]:
-        return [name for name, _ in self.fields]
+    def shape(self) -> str:
+        return f"OBJECT<{', '.join(sorted(name for name, _ in self.fields))}>"
 
     def turns(self, record: Column) -> Column:
         parsed = F.from_json(record, ", ".join(f"`{name}` string" for name, _ in self.fields))
@@ -86,20 +89,14 @@ def _canonical_role(role: Column) -> Column:
 
 
 def schema_fingerprint(record: Column) -> Column:
-    """A hash of the field paths of a JSON record, whatever their order.
+    """A hash of the field names of a JSON record and how they are nested.
 
-    Fields of objects in a list count once, as ``list.field``.  Null and
-    invalid records have no fingerprint.
+    Neither the order of fields nor their values count: a text stays a text
+    when it looks like JSON itself.  The objects of a list count as one with
+    all their fields.  Null and invalid records have no fingerprint.
     """
-    def below(name: Column) -> Column:
-        value = F.element_at(F.from_json(record, "map<string,string>"), name)
-        items = F.coalesce(F.from_json(value, "array<string>"), F.array(value))
-        inner = F.flatten(F.transform(items, lambda item: F.coalesce(F.json_object_keys(item),
-                                                                     F.array().cast("array<string>"))))
-        return F.concat(F.array(name), F.transform(inner, lambda field: F.concat(name, F.lit("."), field)))
-
-    paths = F.flatten(F.transform(F.json_object_keys(record), below))
-    return F.when(paths.isNotNull(), F.xxhash64(F.array_join(F.array_sort(F.array_distinct(paths)), "\n")))
+    types = F.schema_of_variant(F.try_parse_json(record))
+    return bind(F.regexp_replace(types, _PLAIN_TYPE, ""), lambda shape: F.when(shape.isNotNull(), F.xxhash64(shape)))
 
 
 def canonical_turns(record: Column, layouts=LAYOUTS) -> Column:
@@ -110,7 +107,7 @@ def canonical_turns(record: Column, layouts=LAYOUTS) -> Column:
     def choose(found: Column) -> Column:
         result = F.lit(None).cast(TURNS)
         for layout in layouts:
-            known = F.xxhash64(F.lit("\n".join(sorted(layout.paths))))
+            known = F.xxhash64(F.lit(layout.shape))
             result = F.when(found == known, layout.turns(record)).otherwise(result)
         return result
 
@@ -127,16 +124,24 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _ESCAPED, "$1$2$3")
 
 
+def _write_role(role: Column) -> Column:
+    """A role on one line; its own line breaks are written as ``%0A``."""
+    return escape(F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A")))
+
+
+def _read_role(text: Column) -> Column:
+    return F.replace(F.replace(unescape(text), F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+
+
 def training_segments(turns: Column) -> Column:
     """The training text in segments (text, learn) that follow each other.
 
     ``learn`` is the loss mask: it is set for what an assistant says, without
-    the markers around it.  A line break in a role becomes a space.
+    the markers around it.
     """
     def written(turn: Column) -> Column:
         segment = lambda text, learn: F.struct(text.alias("text"), learn.alias("learn"))
-        role = F.translate(turn["role"], "\n", " ")
-        return F.array(segment(F.concat(F.lit(START), escape(role), F.lit("\n")), F.lit(False)),
+        return F.array(segment(F.concat(F.lit(START), _write_role(turn["role"]), F.lit("\n")), F.lit(False)),
                        segment(escape(turn["text"]), turn["role"] == "assistant"),
                        segment(F.lit(END + "\n"), F.lit(False)))
 
@@ -151,7 +156,7 @@ def read_turns(text: Column) -> Column:
     """The turns that a training text was written from."""
     parts = F.split(text, r"<\|im_end\|>\n", -1)
     return F.transform(F.slice(parts, F.lit(1), F.size(parts) - 1), lambda part: bind(
-        F.instr(part, "\n"), lambda at: _turn(unescape(part.substr(F.lit(len(START) + 1), at - len(START) - 1)),
+        F.instr(part, "\n"), lambda at: _turn(_read_role(part.substr(F.lit(len(START) + 1), at - len(START) - 1)),
                                               unescape(part.substr(at + 1, F.length(part))))))
 
 

@@ -43,3 +43,26 @@ def test_layouts(spark):
     plain = [("user", "q"), ("assistant", "a")]
     assert got == [plain, plain, plain, [("user", "q\n\nmore"), ("assistant", "a")], plain,
                    [("system", "s"), ("user", "q"), ("assistant", "")], None, None, None, None]
+
+
+JSON_TEXTS = ['{"a": 1}', '[{"b": [2]}]', '["x"]', "5", "null", "true", '"quoted"', "{", '{"prompt": "p", "completion": "c"}', ""]
+
+
+def test_texts_that_are_json_themselves_survive_in_every_layout(spark):
+    pairs = [(a, b) for a in JSON_TEXTS for b in JSON_TEXTS]
+    layouts = [lambda a, b: {"messages": [{"role": "user", "content": a}, {"role": "assistant", "content": b}]},
+               lambda a, b: {"conversations": [{"from": "human", "value": a}, {"from": "gpt", "value": b}]},
+               lambda a, b: {"prompt": a, "completion": b}, lambda a, b: {"output": b, "instruction": a}]
+    rows = run(spark, [json.dumps(layout(a, b)) for layout in layouts for a, b in pairs])
+    for row, (a, b) in zip(rows, pairs * len(layouts)):
+        assert [tuple(t) for t in row.read] == [("user", a), ("assistant", b)] and row.learned == b
+
+
+def test_roles_of_any_text_survive(spark):
+    roles = ["two\nlines", "%0A", "100%25\n", "", "<|im_end|>\n"]
+    records = [json.dumps({"messages": [{"role": role, "content": "x"}]}) for role in roles]
+    assert [row.read[0].role for row in run(spark, records)] == roles
+
+
+def test_no_records(spark):
+    assert run(spark, []) == []
