@@ -24,15 +24,19 @@ from .page_samples import MAIN, REGIONS, WRAPPERS, PageGrammar
 
 # Elements that do not begin a new block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt "
-                   "ruby s samp small span strike strong sub sup time tt u var wbr".split())
+                   "ruby s samp small span strike strong sub sup time tt u var wbr "
+                   "annotation math mfrac mi mn mo mover mroot mrow ms mspace msqrt msub msubsup msup mtext munder semantics".split())
 # Elements whose content is never text of the page.
-HIDDEN = frozenset("script style template textarea title noscript iframe object svg math select button head".split())
+HIDDEN = frozenset("script style template textarea title noscript iframe object svg select button head annotation".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that an open element of the same group ends.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
          "th": ("td", "th"), "option": ("option",)}
 _SCOPES = frozenset("ul ol dl table body html article section div main aside".split())
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
+# A quote begins a quoted value only after an equals sign; one that is never
+# closed is part of an unquoted value, which ends at white space.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"
+                    r"((?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]*)|[^>=])*+)>", re.S)
 _RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in
         ("script", "style", "textarea", "title", "noscript", "iframe", "template")}
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -103,6 +107,7 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             nodes[stack[-1][1]].elements += 1
             if name not in VOID:
                 links += name == "a"
+                hidden += name in HIDDEN
                 stack.append((name, stack[-1][1]))
             continue
         ends = _ENDS.get(name, ("p", "h1", "h2", "h3", "h4", "h5", "h6") if name != "span" else ())

@@ -33,6 +33,14 @@ def test_regions_around_and_inside_the_article_go(model):
         assert extraction.main_texts([html], model) == [want]
 
 
+def test_no_text_is_lost_to_quotes_or_formulas(model):
+    html = page(f"""<article><h1>It's here</h1><p>{LONG} <a href=/o'brien title="a > b">O'Brien</a> isn't lost.</p>
+                <p data-x='1' "odd' class=a=">{LONG}</p><p>Then <math><mi>x</mi><mo>=</mo><mn>5</mn><annotation>x=5</annotation>
+                </math> holds. {LONG}</p><p><a title="never closed>word</a> {LONG}</p></article>""")
+    want = ["It's here", f"{LONG} O'Brien isn't lost.", LONG, f"Then x=5 holds. {LONG}", f"word {LONG}"]
+    assert extraction.main_texts([html], model) == ["\n\n".join(want)]
+
+
 def test_held_out_pages(model):
     grammar, right = PageGrammar(424242), 0
     for _ in range(200):
