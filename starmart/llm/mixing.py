@@ -65,7 +65,7 @@ def moment(share: Column) -> Column:
     given ``share`` of its words, from 0 to 1."""
     start, end = F.col("start_weight"), F.col("end_weight")
     total = share * (start + end)
-    return total / (start + F.sqrt(start * start + (end - start) * total))
+    return F.when(total == 0, 0.0).otherwise(total / (start + F.sqrt(start * start + (end - start) * total)))
 
 
 def plan_mix(docs: DataFrame, schedules: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
@@ -117,12 +117,15 @@ def plan_mix(docs: DataFrame, schedules: DataFrame, max_passes: int = MAX_PASSES
 
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """``docs`` range-sorted by the moments of ``plan``, repeats included,
-    with the moment as last column ``position``.  Each row gets the moments
-    planned for one row of its doc_id, source and text."""
+    with the moment as last column ``position``, which replaces an input column of
+    that name.  Each row gets the moments planned for one row of its doc_id,
+    source and text."""
     times = _numbered(plan.select("row_key", "moments"))
-    rows = _numbered(docs.drop("position").withColumn("row_key", _row_key())).join(times, ["row_key", "nth"])
-    return (rows.withColumn("position", F.explode("moments")).drop("row_key", "nth", "moments")
-            .orderBy("position", "doc_id"))
+    docs = docs.drop("position")
+    # Kept together, the input's columns can have any names.
+    rows = _numbered(docs.select(_row_key().alias("row_key"), F.struct("*").alias("row")))
+    return (rows.join(times, ["row_key", "nth"]).select("row", F.explode("moments").alias("position"))
+            .orderBy("position", "row.doc_id").select("row.*", "position"))
 
 
 def cyclic_schedules(docs: DataFrame, cycle: list[tuple[float, float]]) -> DataFrame:

@@ -6,6 +6,8 @@ and returns a lazy DataFrame over the whole table.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, "no secret set")
+    """The secret of the pseudonyms.  A session without one gets a random
+    secret, so that nobody can undo them; equal values then have equal
+    pseudonyms within the session only."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,3 +76,19 @@ def test_each_row_is_used_as_often_as_planned(spark):
 def test_empty_table(docs):
     none = docs.limit(0)
     assert plan_mix(none, cyclic_schedules(none, [(1.0, 1.0)])).count() == 0
+
+
+def test_a_source_that_starts_at_weight_zero_and_columns_of_any_name(spark):
+    rows = [(1, None, "late", 7, "k", 1, "m"), (2, "", "late", 7, "k", 1, "m")]
+    rows += [(i, "some words here", source, 7, "k", 1, "m") for i, source in enumerate(["late", "early"] * 20, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, position int, row_key string, "
+                                       "nth int, moments string")
+    schedules = spark.createDataFrame([("late", 0.0, 2.0), ("early", 2.0, 0.0)],
+                                      "source string, start_weight double, end_weight double")
+    ordered = in_training_order(docs, plan_mix(docs, schedules))
+    assert ordered.columns == ["doc_id", "text", "source", "row_key", "nth", "moments", "position"]
+    got = ordered.collect()
+    assert sorted(r.doc_id for r in got) == list(range(1, 43)) and {(r.row_key, r.nth, r.moments) for r in got} == {("k", 1, "m")}
+    assert [r.position for r in got] == sorted(r.position for r in got)
+    mean = lambda source: sum(r.position for r in got if r.source == source)
+    assert mean("early") < mean("late")
