@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm import decontamination, mixing, pseudonyms, simhash, toxicity
 from starmart.llm.queries import CURRICULUM, pseudonym_key, table
-from starmart.llm.store import stored
+from starmart.session import new_run_dir
+from starmart.sources.sink import delete_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,8 +51,15 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of ``folder``, each one's result
-    stored before the next reads it."""
-    docs = table(spark, folder, "documents")
+    stored before the next reads it.  What a stage stored is deleted as soon
+    as the next one has stored its own."""
+    docs, last = table(spark, folder, "documents"), None
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = new_run_dir(spark, name.replace(" ", "-"))
+        kept = stage(spark, docs, folder)
+        kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
+        if last:
+            delete_path(spark, last)
+        last = path
     return STAGES[-1][1](spark, docs, folder)
