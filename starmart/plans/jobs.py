@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,7 +47,11 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]], schema: str = COUN
 
 def _publish_all(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]], root: str,
                  resume: bool | int) -> list[tuple[str, int]]:
-    """Publish each table in order; tables are built only when needed."""
+    """Publish each table in order; tables are built only when needed.
+
+    Rows are counted by the job that writes them.  The count sits on the rows as
+    they are written, after the last shuffle, where Spark counts a task that
+    had to be repeated once."""
     out = []
     for name, build in tables.items():
         path = join_path(root, name)
@@ -55,8 +59,9 @@ def _publish_all(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]]
             if is_published(spark, path, int(resume)):
                 out.append((name, spark.read.parquet(path).count()))
                 continue
-        stored = publish(spark, build(), root, name)
-        out.append((name, stored.count()))
+        written = Observation()
+        write_table(build().observe(written, F.count(F.lit(1)).alias("row_count")), path)
+        out.append((name, written.get.get("row_count", 0)))
     return out
 
 

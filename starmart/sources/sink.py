@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import join_path, new_run_dir
 
 SUCCESS_MARKER = "_SUCCESS"
+# Start of the names of folders that hold the next version of a table.  Spark
+# skips such names when it lists a table's partitions.
+PENDING = "_pending-"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -67,14 +70,16 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
 
 
 def _pending(path: str) -> str:
-    """Where the next version of a table is written.  Spark skips folders with
-    such a name when it lists a table's partitions."""
+    """Where the next version of a table, or of one partition, is written."""
     parent, _, name = path.rstrip("/").rpartition("/")
-    return join_path(parent, "_pending-" + name.replace("=", "-"))
+    return join_path(parent, PENDING + name.replace("=", "-"))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path`` as Parquet, replacing any earlier version."""
+    """Write ``df`` to ``path`` as Parquet, replacing any earlier version.
+
+    A replacement that was stopped during its copy is finished first: its
+    pending folder may hold the only complete version."""
     def write(rows: DataFrame, target: str, columns: list[str]) -> None:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(*columns).parquet(target))
@@ -82,19 +87,42 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if not path_exists(df.sparkSession, path):
         return write(df, path, partition_by or [])
     pending = _pending(path)
+    if is_published(df.sparkSession, pending):
+        write(df.sparkSession.read.parquet(pending), path, partition_by or [])
     write(df, pending, partition_by or [])
     write(df.sparkSession.read.schema(df.schema).parquet(pending), path, partition_by or [])
     delete_path(df.sparkSession, pending)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a published table; without a complete version this is an error."""
+def complete_version(spark: SparkSession, path: str) -> str:
+    """The folder to read the table at ``path`` from; without a complete
+    version this is an error."""
     for version in (path, _pending(path)):
         if is_published(spark, version):
-            return spark.read.parquet(version)
+            return version
     raise FileNotFoundError(f"no completely written table at {path}")
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a published table."""
+    return spark.read.parquet(complete_version(spark, path))
+
+
+def partition_values(spark: SparkSession, path: str, start: str) -> list[str]:
+    """What follows ``start``, such as ``year=``, in the names of the table's folders."""
+    fs, hpath = _hadoop_path(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(name.removeprefix(start) for name in names if name.startswith(start))
+
+
+def stopped_partitions(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """Values of ``column`` whose partition was being replaced when the writer
+    stopped, each with the folder that holds all its rows."""
+    start = f"{PENDING}{column}-"
+    folders = {value: join_path(path, start + value) for value in partition_values(spark, path, start)}
+    return {value: folder for value, folder in folders.items() if is_published(spark, folder)}
+
+
 def publish(spark: SparkSession, df: DataFrame, root: str, name: str,
             resume: bool | int = False) -> DataFrame:
     """Write ``df`` as table ``name`` under ``root`` and return it read back.
