@@ -33,12 +33,13 @@ def country_connections(routes_2: DataFrame, airports_2: DataFrame) -> DataFrame
             .agg((F.min("steps") - 1).cast("int").alias("fewest_changes")))
 
 
-def _distance_km(a: str, b: str) -> Column:
-    """Great-circle distance between the places of two aliased tables."""
+def distance_km(a: str, b: str) -> Column:
+    """Great-circle distance between the places of two aliased tables; NULL if
+    one of them is unknown."""
     angle = lambda side, name: F.radians(F.col(f"{side}.{name}"))
     half = lambda name: F.pow(F.sin((angle(a, name) - angle(b, name)) / 2), 2)
     chord = half("latitude") + F.cos(angle(a, "latitude")) * F.cos(angle(b, "latitude")) * half("longitude")
-    return F.asin(F.least(F.sqrt(chord), F.lit(1.0))) * (2 * EARTH_KM)
+    return F.asin(F.when(chord > 1, 1.0).otherwise(F.sqrt(chord))) * (2 * EARTH_KM)
 
 
 def _cell() -> Column:
@@ -60,23 +61,30 @@ def matching_places(places: DataFrame) -> DataFrame:
     placed = places.withColumn("cell", _cell())
     probes = placed.withColumn("cell", F.explode(around)).alias("p")
     return (probes.join(placed.alias("q"), (F.col("p.cell") == F.col("q.cell")) & (F.col("p.site") < F.col("q.site")))
-            .where((_distance_km("p", "q") <= NEAR_KM) & (F.levenshtein("p.name", "q.name", NAME_EDITS) >= 0))
+            .where((distance_km("p", "q") <= NEAR_KM) & (F.levenshtein("p.name", "q.name", NAME_EDITS) >= 0))
             .select(F.col("p.site").alias("a"), F.col("q.site").alias("b")))
 
 
-def group_duplicate_airports(airports_2: DataFrame, routes_2: DataFrame) -> DataFrame:
-    """Airports that match another one, directly or through others, with their
-    group (its smallest airportid) and the routes that start or end there.
+def airport_groups(airports: DataFrame) -> DataFrame:
+    """(airportid, group_id) of every airport with a known name and place;
+    airports of one group match, directly or through others.
 
     Airports match when they lie at most a kilometre apart and their names
     differ by at most two edits, not counting case and blanks around them.
-    Equal names at one place are compared as one."""
+    Equal names at one place are compared as one.  A group is named by its
+    smallest airportid."""
     where = ["name", "latitude", "longitude"]
-    known = airports_2.select("airportid", F.lower(F.trim("name")).alias("name"), "latitude", "longitude").dropna()
+    known = airports.select("airportid", F.lower(F.trim("name")).alias("name"), "latitude", "longitude").dropna()
     sites = stored(known.groupBy(*where).agg(F.min("airportid").alias("site")), "airport-sites")
     groups = connected_components(matching_places(sites))
-    member = known.join(sites, where).join(groups, F.col("site") == F.col("node"), "left").select(
+    return known.join(sites, where).join(groups, F.col("site") == F.col("node"), "left").select(
         "airportid", F.coalesce("component", "site").alias("group_id"))
+
+
+def group_duplicate_airports(airports_2: DataFrame, routes_2: DataFrame) -> DataFrame:
+    """Airports that match another one, with their group and the routes that
+    start or end there."""
+    member = airport_groups(airports_2)
     shared = member.groupBy("group_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group_id")
     ends = (routes_2.select(F.explode(F.array_distinct(F.array("sourceairportid", "destairportid"))).alias("end"))
             .groupBy("end").agg(F.count(F.lit(1)).alias("routes")))

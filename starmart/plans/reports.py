@@ -31,7 +31,7 @@ from ..functions import (AGE_CATEGORIES, FLIGHT_CLASSES, FLIGHT_TYPES, age_categ
                          format_amount, in_year, year_from_key)
 from ..operators import (Measure, aggregate_grouping_sets, cube_sets, grouping_flag,
                          join_either_endpoint, label, moving_average, rank_desc, ratio,
-                         rollup_sets, running_total)
+                         rollup_sets, running_total, top_k_with_ties)
 
 # Report parameters.
 TOP_AIRPORTS_COUNTRY = "Australia"
@@ -72,10 +72,8 @@ def _top_airports(rows: DataFrame, source_dim: DataFrame, country: str, k: int,
     per_name = (rows.join(airports, "sourceairportid")
                 .groupBy("s_name")
                 .agg(ratio(F.sum(ages), F.sum(tickets)).alias("average_age")))
-    ranked = per_name.withColumn("age_rank", rank_desc("average_age"))
-    return (ranked.where(F.col("age_rank") <= k)
-            .select(F.col("s_name").alias("name"), "average_age",
-                    F.col("age_rank").cast("int").alias("age_rank")))
+    return top_k_with_ties(per_name, "average_age", k, "age_rank").select(
+        F.col("s_name").alias("name"), "average_age", F.col("age_rank").cast("int").alias("age_rank"))
 
 
 def top_airports_by_age_l2(fact_l2: DataFrame, source_dim: DataFrame,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import date_from_key
 from ..operators import Measure, aggregate_grouping_sets, cube_sets, grouping_flag, label, ratio
 from ..operators.ranking import rank_over_all
 from ..sources.sink import stored
@@ -73,6 +74,41 @@ def passenger_reach_cube(fact_l0: DataFrame) -> DataFrame:
         F.col("tickets").cast("bigint").alias("tickets"), F.hll_sketch_estimate("sketch").alias("passengers"))
 
 
+def passenger_retention(fact_l0: DataFrame) -> DataFrame:
+    """How many of the passengers who first flew in one year flew again in each
+    later one, and what they paid.
+
+    One row per first year and flight year in which any of them flew:
+    passengers, returning_share (of all who first flew in that year), tickets and
+    total_paid.  Undated flights are left out.  Tickets are summed per passenger
+    and year first, so a window holds one passenger's years."""
+    yearly = fact_l0.where("dateid is not null").groupBy("passid", F.year("dateid").alias("flight_year")).agg(
+        F.sum("total_passengers").alias("tickets"), F.sum("total_paid_ticket").alias("paid"))
+    first = F.min("flight_year").over(Window.partitionBy("passid"))
+    cells = yearly.withColumn("first_year", first).groupBy("first_year", "flight_year").agg(
+        F.count(F.lit(1)).alias("passengers"), F.sum("tickets").cast("bigint").alias("tickets"),
+        F.sum("paid").cast(TOTAL).alias("total_paid"))
+    # The first year has all passengers of its row group, the largest number there.
+    share = ratio(F.col("passengers"), F.max("passengers").over(Window.partitionBy("first_year")))
+    return cells.select("first_year", "flight_year", "passengers", share.alias("returning_share"), "tickets",
+                        "total_paid").orderBy("first_year", "flight_year")
+
+
+def sales_by_weekday(fact_l2: DataFrame) -> DataFrame:
+    """Ticket sales per day of the week (1 is Monday) and year of the flight.
+
+    ``days`` counts the dates with sales, which makes years and weekdays
+    comparable: tickets_per_day.  Undated flights are left out.  The fact is summed
+    per date key before any key is read as a date."""
+    daily = fact_l2.where("dateid is not null").groupBy("dateid").agg(
+        F.sum("total_passengers").alias("tickets"), F.sum("total_paid_ticket").alias("paid"))
+    date = date_from_key("dateid")
+    return (daily.groupBy(F.year(date).alias("flight_year"), (F.weekday(date) + 1).alias("weekday"))
+            .agg(F.count(F.lit(1)).alias("days"), F.sum("tickets").cast("bigint").alias("tickets"),
+                 F.sum("paid").cast(TOTAL).alias("total_paid"))
+            .withColumn("tickets_per_day", ratio("tickets", "days")).orderBy("flight_year", "weekday"))
+
+
 # --- queries over a source folder --------------------------------------------
 
 def passenger_spend_rank_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,3 +122,11 @@ def route_sales_trend_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def passenger_reach_cube_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return passenger_reach_cube(Warehouse(spark, source_dir).transaction_fact_l0)
+
+
+def passenger_retention_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return passenger_retention(Warehouse(spark, source_dir).transaction_fact_l0)
+
+
+def sales_by_weekday_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_by_weekday(Warehouse(spark, source_dir).transaction_fact_l2)

@@ -154,3 +154,31 @@ def test_merging_again_late_and_empty_batches(spark, scratch):
         tickets = spark.createDataFrame([t for n in dict.fromkeys(done) for t in batches[n]], schema)
         full = reports.agent_profit_cube_corrected(facts.ticket_rows(tickets, wh.flight_context, wh.passengers_2))
         assert rounded(cube.read_profit_cube(spark, scratch).collect()) == rounded(full.collect())
+
+
+def test_passengers_who_fly_again(spark, source):
+    years = defaultdict(lambda: defaultdict(list))
+    for r in queries.fact_transaction_l0(spark, source).collect():
+        if r.dateid is not None:
+            years[r.passid][r.dateid.year].append(r)
+    cells, started = defaultdict(list), defaultdict(int)
+    for by_year in years.values():
+        started[min(by_year)] += 1
+        for year, rows in by_year.items():
+            cells[min(by_year), year].append(rows)
+    want = [(first, year, len(flew), len(flew) / started[first], sum(r.total_passengers for rows in flew for r in rows),
+             total(r.total_paid_ticket for rows in flew for r in rows)) for (first, year), flew in sorted(cells.items())]
+    assert list(map(tuple, sales.passenger_retention_run(spark, source).collect())) == want
+
+
+def test_sales_by_weekday(spark, source):
+    dates = defaultdict(lambda: defaultdict(list))
+    for r in queries.fact_transaction_l0(spark, source).collect():
+        if r.dateid is not None:
+            dates[r.dateid.year, r.dateid.isoweekday()][r.dateid].append(r)
+    want = []
+    for (year, day), by_date in sorted(dates.items()):
+        rows = [r for found in by_date.values() for r in found]
+        tickets = sum(r.total_passengers for r in rows)
+        want.append((year, day, len(by_date), tickets, total(r.total_paid_ticket for r in rows), tickets / len(by_date)))
+    assert list(map(tuple, sales.sales_by_weekday_run(spark, source).collect())) == want
