@@ -94,7 +94,8 @@ def unusual_fares(flights_2: DataFrame) -> DataFrame:
     number = lambda name: F.col(name).cast("double")
     spread = F.greatest(number("high_fare") - number("low_fare"), number("median_fare") * LEAST_SPREAD) * UNUSUAL_SPREAD
     outside: Column = (number("fare") > number("high_fare") + spread) | (number("fare") < number("low_fare") - spread)
-    return priced.join(usual, "routeid").where(outside).select(
+    # Written first: joined in the same stage, a route with very many flights could not be split.
+    return priced.join(stored(usual, "usual-fares"), "routeid").where(outside).select(
         "flightid", "routeid", "flightdate", "fare", "low_fare", "median_fare", "high_fare")
 
 
