@@ -161,3 +161,50 @@ def test_a_stop_while_partitions_are_replaced_loses_nothing(spark, tmp_path, mon
     write([(3, "later", "y")])
     assert _bag(upsert.read_upserted(spark, path)) == [(1, "a", "x"), (2, "new", "x"), (3, "later", "y")]
     assert sorted(p.name for p in tmp_path.iterdir()) == ["fact"]
+
+
+def test_sums_added_again_after_a_stop_count_once(spark, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+    from starmart.streaming import upsert
+
+    path = str(tmp_path / "fact")
+
+    def add(rows, done):
+        upsert.add_by_key(spark, spark.createDataFrame(rows, "k int, v string, n bigint, day string"), path,
+                          ["k"], ["n"], F.col("day"), str(tmp_path / "done" / done))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    steps = [([(1, "a", 5, "x"), (2, "b", 1, "x"), (3, "c", None, "y")], "0"), ([(1, "a", 2, "x"), (3, "c", 4, "y")], "1")]
+    for (rows, done), step in [(steps[0], "mark"), (steps[0], "rename_folder"), (steps[1], "mark"),
+                               (steps[1], "_overwrite_partitions"), (steps[1], "delete_path")]:
+        with monkeypatch.context() as patch:
+            patch.setattr(upsert, step, stop)
+            try:
+                add(rows, done)
+            except KeyboardInterrupt:
+                pass
+            else:
+                raise AssertionError(step)
+        if (done, step) == ("0", "rename_folder"):
+            add(rows, done)
+    for rows, done in (steps[1], steps[1]):
+        add(rows, done)
+    assert _bag(upsert.read_upserted(spark, path)) == [(1, "a", 7, "x"), (2, "b", 1, "x"), (3, "c", 4, "y")]
+
+
+def test_files_of_a_history_are_one_batch_and_leave_no_state(spark, sf0001, tmp_path):
+    from starmart.streaming import runs
+
+    for name, maintain, statics in (
+            ("membershipjoinrecords", maintain_membership_fact, ["membershiptype_2", "promotion_2", "passengers_2"]),):
+        wh, folder = Warehouse(spark, sf0001), tmp_path / name / f"{name}.parquet"
+        folder.mkdir(parents=True)
+        _write_parts(sf0001, name, str(folder), 3, seed=4)
+        query = maintain(spark, runs.source_stream(spark, str(tmp_path / name), name),
+                         *[getattr(wh, table) for table in statics],
+                         str(tmp_path / name / "fact"), str(tmp_path / name / "ckpt"), grain="month")
+        query.awaitTermination()
+        batches = [p for p in query.recentProgress if p["numInputRows"]]
+        assert len(batches) == 1 and not batches[0]["stateOperators"]
