@@ -198,7 +198,8 @@ def test_files_of_a_history_are_one_batch_and_leave_no_state(spark, sf0001, tmp_
     from starmart.streaming import runs
 
     for name, maintain, statics in (
-            ("membershipjoinrecords", maintain_membership_fact, ["membershiptype_2", "promotion_2", "passengers_2"]),):
+            ("tickets", maintain_ticket_fact, ["flight_context", "passengers_2"]),
+            ("membershipjoinrecords", maintain_membership_fact, ["membershiptype_2", "promotion_2", "passengers_2"])):
         wh, folder = Warehouse(spark, sf0001), tmp_path / name / f"{name}.parquet"
         folder.mkdir(parents=True)
         _write_parts(sf0001, name, str(folder), 3, seed=4)
