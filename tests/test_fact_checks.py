@@ -175,3 +175,14 @@ def test_building_orphan_audits_starts_no_job(spark, sf0001):
     not_in(tickets, "flightid", flights, "flightid")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("orphans")) == 0
+
+
+def test_compared_rows_are_shuffled_as_hashes_that_tell_nulls_apart(spark):
+    from starmart.plans.audits import compare_tables
+
+    frame = lambda rows: spark.createDataFrame(rows, "a string, b string, n int")
+    stored = frame([("x", None, 1), ("x", None, 1), ("same", "same", None)])
+    found = compare_tables(stored, frame([(None, "x", 1), ("x", None, 1), ("same", "same", None)]))
+    assert tuple(found.first()) == (3, 3, 1, 1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_row" in plan and "hashpartitioning(a#" not in plan
