@@ -32,6 +32,8 @@ from .dimensions import membership_records, route_countries, version_key
 PAID = T.DecimalType(22, 2)
 PROFIT = T.DecimalType(23, 2)
 SALES = T.DecimalType(28, 4)
+#: Tickets that a task groups at once, on average, in a large table.
+GROUPED_ROWS = 500_000
 
 
 def route_fact(airlines_2: DataFrame, routes_2: DataFrame, detail: bool) -> DataFrame:
@@ -190,6 +192,17 @@ def transaction_fact_l0(tickets: DataFrame, flights: DataFrame,
     return ticket_fact_rows(ticket_pair_totals(tickets), flights, passengers_2)
 
 
+def dealt_by(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """``rows``, about ``count`` of them, dealt out by the keys that they are
+    grouped by next.
+
+    Where nearly every row is a group of its own, summing them before the shuffle
+    saves nothing and keeps all groups of a task in memory, as many as a file of
+    tickets has.  Dealt out first, a task never groups more than its share."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // GROUPED_ROWS))
+    return rows.repartition(tasks, *keys)
+
+
 def transaction_fact_l2(tickets: DataFrame, flights: DataFrame,
                         passengers_2: DataFrame) -> DataFrame:
     """Totals per flight, passenger age and nationality, with the date as a
@@ -199,14 +212,16 @@ def transaction_fact_l2(tickets: DataFrame, flights: DataFrame,
     context.  However crowded a flight is, it has no more groups than there are
     ages and nationalities.  The class compares the group's summed payment with the
     fare.  Age is dropped without regrouping, so rows may repeat.
+
+    Tickets are counted when the fact is put together, which for stored ones reads
+    no rows.
     """
     passengers = passengers_2.select("passid", "age", "nationality")
-    groups = (tickets.select("flightid", "passid", "totalpaid").join(passengers, "passid")
-              .groupBy("flightid", "age", "nationality")
-              .agg(F.sum("totalpaid").alias("paid"),
-                   F.count("totalpaid").alias("paid_tickets"),
-                   F.count(F.lit(1)).alias("tickets"),
-                   F.sum(F.col("age").cast("bigint")).alias("ages")))
+    profile = ["flightid", "age", "nationality"]
+    sold = tickets.select("flightid", "passid", "totalpaid").join(passengers, "passid").select(*profile, "totalpaid")
+    groups = dealt_by(sold, tickets.count(), *profile).groupBy(*profile).agg(
+        F.sum("totalpaid").alias("paid"), F.count("totalpaid").alias("paid_tickets"),
+        F.count(F.lit(1)).alias("tickets"))
     joined = groups.join(flights.select(*FLIGHT_COLUMNS), "flightid")
     paid = F.col("paid").cast(PAID)
     return joined.select(
@@ -217,5 +232,5 @@ def transaction_fact_l2(tickets: DataFrame, flights: DataFrame,
         "sourceairportid", "destairportid", "nationality",
         paid.alias("total_paid_ticket"),
         _agent_profit().cast(PROFIT).alias("total_agent_profit"),
-        F.col("ages").cast("bigint").alias("total_flight_ages"),
+        (F.col("age").cast("bigint") * F.col("tickets")).alias("total_flight_ages"),
         F.col("tickets").cast("bigint").alias("total_passengers"))

@@ -70,3 +70,15 @@ def test_facts_exact_under_skew_splitting(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_summary_fact_deals_tickets_out_before_grouping_them(spark, monkeypatch):
+    from starmart.plans import facts
+
+    src = _skewed_sources(spark)
+    want = sorted(map(repr, queries.fact_transaction_l2(spark, src).collect()))
+    monkeypatch.setattr(facts, "GROUPED_ROWS", 100)
+    fact = queries.fact_transaction_l2(spark, src)
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if ", 21), REPARTITION_BY_NUM" in line and "nationality" in line]
+    assert sorted(map(repr, fact.collect())) == want
