@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ..functions import fare_class_label
 from ..session import join_path, new_run_dir
 from ..sources.sink import stored
+from .facts import dealt_by
 from .warehouse import Warehouse
 
 #: A flight with more different tickets than this is stored in several slices.
@@ -34,15 +35,18 @@ def _write(df: DataFrame, table: str, path: str, buckets: int) -> None:
 
 
 def store_for_joins(tickets: DataFrame, flights: DataFrame, root: str, name: str,
-                    slice_rows: int = SLICE_ROWS, bucket_rows: int = BUCKET_ROWS) -> None:
+                    slice_rows: int = SLICE_ROWS, bucket_rows: int = BUCKET_ROWS, count: int | None = None) -> None:
     """Store ``tickets`` (flightid, passid, totalpaid) and ``flights``, one row
     per flightid, under ``root`` as the catalog's tables ``<name>_tickets``
     and ``<name>_flights``, which must not exist.
 
     Equal tickets become one row with their number in ``tickets``.  Spark takes the
     buckets from the catalog; a reader that knows only the files gets the same
-    rows, but shuffles them."""
-    sales = stored(tickets.groupBy("flightid", "passid", "totalpaid").agg(F.count(F.lit(1)).alias("tickets")), "sales")
+    rows, but shuffles them.  ``count`` is about how many tickets there are, for callers
+    who know it; else they are counted."""
+    ticket = ["flightid", "passid", "totalpaid"]
+    dealt = dealt_by(tickets.select(*ticket), tickets.count() if count is None else count, *ticket)
+    sales = stored(dealt.groupBy(*ticket).agg(F.count(F.lit(1)).alias("tickets")), "sales")
     slices = F.ceil(F.count(F.lit(1)) / slice_rows).cast("int")
     crowded = stored(sales.groupBy("flightid").agg(slices.alias("slices")).where("slices > 1"), "crowded-flights")
     buckets = max(tickets.sparkSession.sparkContext.defaultParallelism, -(-sales.count() // bucket_rows))
@@ -82,5 +86,6 @@ def fare_classes_by_month_run(spark: SparkSession, source_dir: str) -> DataFrame
     """Store the cleaned tickets and flights of a folder and report on them."""
     root, wh = new_run_dir(spark, "bucketed"), Warehouse(spark, source_dir)
     name = root.rpartition("/")[2].replace("-", "_")
-    store_for_joins(wh.tickets_2, wh.flights_2.select("flightid", "flightdate", "fare"), root, name)
+    store_for_joins(wh.tickets_2, wh.flights_2.select("flightid", "flightdate", "fare"), root, name,
+                    count=wh.raw("tickets").count())
     return fare_classes_by_month(joined_tickets(spark, name))

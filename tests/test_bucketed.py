@@ -62,3 +62,19 @@ def test_run_over_odd_tables(spark, odd):
     flights = {f for f in read("flights", "flightid", "flightdate", "fare") if f[2] is None or f[2] >= 0}
     got = {tuple(row) for row in bucketed.fare_classes_by_month_run(spark, odd).collect()}
     assert got == plain_classes(read("tickets", "flightid", "passid", "totalpaid"), flights)
+
+
+def test_tickets_are_dealt_out_before_equal_ones_are_counted(spark, sf0001, monkeypatch):
+    from starmart.plans import bucketed, facts
+
+    plans, store = {}, bucketed.stored
+
+    def seen(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, label)
+
+    monkeypatch.setattr(bucketed, "stored", seen)
+    monkeypatch.setattr(facts, "GROUPED_ROWS", 1000)
+    bucketed.fare_classes_by_month_run(spark, sf0001)
+    tasks = -(-spark.read.parquet(f"{sf0001}/tickets.parquet").count() // 1000)
+    assert f", {tasks}), REPARTITION_BY_NUM" in plans["sales"]
