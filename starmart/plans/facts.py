@@ -139,11 +139,14 @@ FLIGHT_COLUMNS = ["flightid", "airlineid", "fare", "flightdate", "sourceairporti
 
 def ticket_rows(tickets: DataFrame, flights: DataFrame, passengers_2: DataFrame) -> DataFrame:
     """One row per ticket that survives the fact joins, with its flight
-    context, fare and passenger; repeated tickets stay repeated."""
+    context, fare and passenger; repeated tickets stay repeated.
+
+    Tickets meet the passengers first.  The guest account's tickets, which lie
+    together there, are then still narrow."""
     passengers = passengers_2.select("passid", "age", "nationality")
     return (tickets.select("flightid", "passid", "totalpaid")
-            .join(flights.select(*FLIGHT_COLUMNS), "flightid")
-            .join(passengers, "passid"))
+            .join(passengers, "passid")
+            .join(flights.select(*FLIGHT_COLUMNS), "flightid"))
 
 
 def ticket_pair_totals(tickets: DataFrame) -> DataFrame:

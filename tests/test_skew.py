@@ -82,3 +82,11 @@ def test_summary_fact_deals_tickets_out_before_grouping_them(spark, monkeypatch)
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert [line for line in plan.splitlines() if ", 21), REPARTITION_BY_NUM" in line and "nationality" in line]
     assert sorted(map(repr, fact.collect())) == want
+
+
+def test_guest_tickets_meet_passengers_before_wide_flight_columns(spark):
+    from starmart.plans.warehouse import Warehouse
+
+    plan = Warehouse(spark, _skewed_sources(spark)).ticket_rows._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert "flightid" in joins[0] and "passid" in joins[1]
