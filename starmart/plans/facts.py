@@ -137,15 +137,23 @@ FLIGHT_COLUMNS = ["flightid", "airlineid", "fare", "flightdate", "sourceairporti
                   "destairportid", "source_country", "dest_country"]
 
 
+def join_passengers(rows: DataFrame, passengers_2: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with the given columns of their passengers; others drop out.
+
+    Asked to hash the passengers, Spark does not sort the rows.  A sort keeps a task's
+    rows in memory, and the guest account's tickets, a tenth of all, are in one task
+    until there are enough of them to be split."""
+    return rows.join(passengers_2.select("passid", *columns).hint("shuffle_hash"), "passid")
+
+
 def ticket_rows(tickets: DataFrame, flights: DataFrame, passengers_2: DataFrame) -> DataFrame:
     """One row per ticket that survives the fact joins, with its flight
     context, fare and passenger; repeated tickets stay repeated.
 
     Tickets meet the passengers first.  The guest account's tickets, which lie
     together there, are then still narrow."""
-    passengers = passengers_2.select("passid", "age", "nationality")
-    return (tickets.select("flightid", "passid", "totalpaid")
-            .join(passengers, "passid")
+    sold = tickets.select("flightid", "passid", "totalpaid")
+    return (join_passengers(sold, passengers_2, "age", "nationality")
             .join(flights.select(*FLIGHT_COLUMNS), "flightid"))
 
 

@@ -10,6 +10,7 @@ from ..functions import date_from_key
 from ..operators import Measure, aggregate_grouping_sets, cube_sets, grouping_flag, label, ratio
 from ..operators.ranking import rank_over_all
 from ..sources.sink import stored
+from .facts import dealt_by, join_passengers
 from .reports import ALL_AIRLINES, ANY_COUNTRY
 from .warehouse import Warehouse
 
@@ -32,8 +33,12 @@ def spend_rank(fact_l0: DataFrame) -> DataFrame:
 def daily_route_sales(tickets: DataFrame, flights: DataFrame, passengers_2: DataFrame) -> DataFrame:
     """Tickets and payments per route and flight date, from tickets of known
     passengers.  ``flights`` is :func:`.facts.flight_context`; undated flights
-    are left out.  Tickets are summed per flight before they meet it."""
-    per_flight = (tickets.join(passengers_2.select("passid"), "passid").groupBy("flightid")
+    are left out.  Tickets are summed per flight before they meet it.
+
+    The guest account's tickets are on nearly as many flights, so they are dealt
+    out before they are summed; a crowded flight is spread over its passengers."""
+    sold = join_passengers(tickets.select("flightid", "passid", "totalpaid"), passengers_2)
+    per_flight = (dealt_by(sold, tickets.count(), "flightid", "passid").groupBy("flightid")
                   .agg(F.count(F.lit(1)).alias("tickets"), F.sum("totalpaid").alias("paid")))
     dated = flights.where("flightdate is not null").select("flightid", "routeid", F.col("flightdate").alias("dateid"))
     return per_flight.join(dated, "flightid").groupBy("routeid", "dateid").agg(

@@ -90,3 +90,15 @@ def test_guest_tickets_meet_passengers_before_wide_flight_columns(spark):
     plan = Warehouse(spark, _skewed_sources(spark)).ticket_rows._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join Inner" in line]
     assert "flightid" in joins[0] and "passid" in joins[1]
+
+
+def test_route_sales_deal_tickets_out_before_summing_them(spark, monkeypatch):
+    from starmart.plans import facts, sales
+
+    src = _skewed_sources(spark)
+    want = sorted(map(repr, sales.route_sales_trend_run(spark, src).collect()))
+    monkeypatch.setattr(facts, "GROUPED_ROWS", 100)
+    trend = sales.route_sales_trend_run(spark, src)
+    plan = trend._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if ", 21), REPARTITION_BY_NUM" in line and "passid" in line]
+    assert sorted(map(repr, trend.collect())) == want
