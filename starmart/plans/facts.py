@@ -179,8 +179,7 @@ def ticket_fact_rows(pairs: DataFrame, flights: DataFrame, passengers_2: DataFra
     """Detail fact rows from :func:`ticket_pair_totals`: each pair joins its
     passenger, then its flight context, whose many columns are thus never
     shuffled with the pairs."""
-    passengers = passengers_2.select("passid", "age", "nationality")
-    joined = (pairs.join(passengers, "passid")
+    joined = (join_passengers(pairs, passengers_2, "age", "nationality")
               .join(flights.select(*FLIGHT_COLUMNS), "flightid"))
     return joined.select(
         "flightid", "airlineid", "passid", "age", "fare", F.col("flightdate").alias("dateid"),
@@ -227,9 +226,9 @@ def transaction_fact_l2(tickets: DataFrame, flights: DataFrame,
     Tickets are counted when the fact is put together, which for stored ones reads
     no rows.
     """
-    passengers = passengers_2.select("passid", "age", "nationality")
     profile = ["flightid", "age", "nationality"]
-    sold = tickets.select("flightid", "passid", "totalpaid").join(passengers, "passid").select(*profile, "totalpaid")
+    sold = join_passengers(tickets.select("flightid", "passid", "totalpaid"), passengers_2, "age", "nationality").select(
+        *profile, "totalpaid")
     groups = dealt_by(sold, tickets.count(), *profile).groupBy(*profile).agg(
         F.sum("totalpaid").alias("paid"), F.count("totalpaid").alias("paid_tickets"),
         F.count(F.lit(1)).alias("tickets"))

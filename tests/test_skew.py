@@ -59,9 +59,11 @@ def test_facts_exact_under_skew_splitting(spark):
             fact = getattr(queries, name)(spark, src)
             fact.collect()
             plan = fact._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-            split = [line for line in plan.splitlines() if "SortMergeJoin(skew=true)" in line]
-            assert len(split) == 2 and {"passid", "flightid"} == {key for key in ("passid", "flightid")
-                                                                  for line in split if key in line.partition("]")[0]}
+            split = [line for line in plan.splitlines() if "Join(skew=true)" in line]
+            # Tickets are not sorted to meet the passengers: the guest account's would fill one task's memory.
+            assert len(split) == 2 and {("passid", "ShuffledHashJoin"), ("flightid", "SortMergeJoin")} == {
+                (key, join) for key in ("passid", "flightid") for join in ("ShuffledHashJoin", "SortMergeJoin")
+                for line in split if key in line.partition("]")[0] and join in line}
         for name in names:
             assert rows(name) == plain[name]
     finally:
