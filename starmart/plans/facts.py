@@ -204,7 +204,7 @@ def transaction_fact_l0(tickets: DataFrame, flights: DataFrame,
 
 def dealt_by(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     """``rows``, about ``count`` of them, dealt out by the keys that they are
-    grouped by next.
+    grouped or joined by next.
 
     Where nearly every row is a group of its own, summing them before the shuffle
     saves nothing and keeps all groups of a task in memory, as many as a file of
@@ -220,8 +220,10 @@ def transaction_fact_l2(tickets: DataFrame, flights: DataFrame,
 
     Tickets meet the passengers first; only the grouped rows meet the flight
     context.  However crowded a flight is, it has no more groups than there are
-    ages and nationalities.  The class compares the group's summed payment with the
-    fare.  Age is dropped without regrouping, so rows may repeat.
+    ages and nationalities, so the groups can be dealt out by their flight for that
+    join.  A task then sorts its share of them and not one that grows with the
+    tickets.  The class compares the group's summed payment with the fare.  Age is
+    dropped without regrouping, so rows may repeat.
 
     Tickets are counted when the fact is put together, which for stored ones reads
     no rows.
@@ -229,10 +231,11 @@ def transaction_fact_l2(tickets: DataFrame, flights: DataFrame,
     profile = ["flightid", "age", "nationality"]
     sold = join_passengers(tickets.select("flightid", "passid", "totalpaid"), passengers_2, "age", "nationality").select(
         *profile, "totalpaid")
-    groups = dealt_by(sold, tickets.count(), *profile).groupBy(*profile).agg(
+    count = tickets.count()
+    groups = dealt_by(sold, count, *profile).groupBy(*profile).agg(
         F.sum("totalpaid").alias("paid"), F.count("totalpaid").alias("paid_tickets"),
         F.count(F.lit(1)).alias("tickets"))
-    joined = groups.join(flights.select(*FLIGHT_COLUMNS), "flightid")
+    joined = dealt_by(groups, count, "flightid").join(flights.select(*FLIGHT_COLUMNS), "flightid")
     paid = F.col("paid").cast(PAID)
     return joined.select(
         "flightid", "airlineid", date_key("flightdate").alias("dateid"),

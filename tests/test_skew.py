@@ -61,7 +61,13 @@ def test_facts_exact_under_skew_splitting(spark):
             plan = fact._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
             split = [line for line in plan.splitlines() if "Join(skew=true)" in line]
             # Tickets are not sorted to meet the passengers: the guest account's would fill one task's memory.
-            assert len(split) == 2 and {("passid", "ShuffledHashJoin"), ("flightid", "SortMergeJoin")} == {
+            want = {("passid", "ShuffledHashJoin"), ("flightid", "SortMergeJoin")}
+            if name == "fact_transaction_l2":  # a flight has few groups, so they are dealt out and need no splitting
+                want = {("passid", "ShuffledHashJoin")}
+                assert [line for line in plan.splitlines() if "SortMergeJoin [flightid" in line]
+                assert [line for line in plan.splitlines()
+                        if "hashpartitioning(flightid" in line and "nationality" not in line and "BY_NUM" in line]
+            assert len(split) == len(want) and want == {
                 (key, join) for key in ("passid", "flightid") for join in ("ShuffledHashJoin", "SortMergeJoin")
                 for line in split if key in line.partition("]")[0] and join in line}
         for name in names:
@@ -86,6 +92,25 @@ def test_summary_fact_deals_tickets_out_before_grouping_them(spark, monkeypatch)
     assert sorted(map(repr, fact.collect())) == want
 
 
+def test_summary_fact_deals_groups_out_before_flights_meet_them(spark, monkeypatch):
+    from starmart.plans import facts
+
+    src = _skewed_sources(spark)
+    want = sorted(map(repr, queries.fact_transaction_l2(spark, src).collect()))
+    monkeypatch.setattr(facts, "GROUPED_ROWS", 100)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = queries.fact_transaction_l2(spark, src)
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        dealt = [line for line in plan.splitlines() if "hashpartitioning(flightid" in line and ", 21)" in line
+                 and "nationality" not in line]
+        assert len(dealt) == 2  # the groups and the flights: the more tickets, the more tasks
+        assert sorted(map(repr, fact.collect())) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_guest_tickets_meet_passengers_before_wide_flight_columns(spark):
     from starmart.plans.warehouse import Warehouse
 
