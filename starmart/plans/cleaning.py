@@ -74,8 +74,11 @@ def clean_passengers(passengers: DataFrame) -> DataFrame:
 
 
 def clean_tickets(tickets: DataFrame, flights_2: DataFrame) -> DataFrame:
-    """Keep the tickets whose flight survives flight cleaning; repeats stay."""
-    return semi_join(tickets, "flightid", flights_2, "flightid")
+    """Keep the tickets whose flight survives flight cleaning; repeats stay.
+
+    Asked to hash the flights, of which there are far fewer, Spark does not sort the
+    tickets, so a task's memory does not grow with them."""
+    return semi_join(tickets, "flightid", flights_2.hint("shuffle_hash"), "flightid")
 
 
 def clean_promotions(spark: SparkSession, promotion: DataFrame) -> DataFrame:

@@ -129,3 +129,17 @@ def test_route_sales_deal_tickets_out_before_summing_them(spark, monkeypatch):
     plan = trend._jdf.queryExecution().executedPlan().toString()
     assert [line for line in plan.splitlines() if ", 21), REPARTITION_BY_NUM" in line and "passid" in line]
     assert sorted(map(repr, trend.collect())) == want
+
+
+def test_tickets_are_not_sorted_to_be_cleaned(spark):
+    src = _skewed_sources(spark)
+    want = sorted(map(repr, queries.clean_tickets(spark, src).collect()))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = queries.clean_tickets(spark, src)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(map(repr, kept.collect())) == want and len(want) == 2001
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
