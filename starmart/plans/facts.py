@@ -198,8 +198,11 @@ def transaction_fact_l0(tickets: DataFrame, flights: DataFrame,
     Pairs are totalled first, which spreads a crowded flight over its
     passengers and a busy passenger over their flights.  Each of the two joins
     then has a shuffle of its own, which adaptive execution can split where one
-    flight or passenger holds a large share of the pairs."""
-    return ticket_fact_rows(ticket_pair_totals(tickets), flights, passengers_2)
+    flight or passenger holds a large share of the pairs.  Nearly every ticket is a
+    pair of its own, so tickets are dealt out as they are, which are fewer bytes than
+    their totals."""
+    sold = dealt_by(tickets.select("flightid", "passid", "totalpaid"), tickets.count(), "flightid", "passid")
+    return ticket_fact_rows(ticket_pair_totals(sold), flights, passengers_2)
 
 
 def dealt_by(rows: DataFrame, count: int, *keys: str) -> DataFrame:

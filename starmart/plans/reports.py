@@ -447,9 +447,9 @@ def ticket_sales_by_membership(fact_l0: DataFrame, membership_scd: DataFrame) ->
 
     Overlapping records of one type are merged into periods that do not
     overlap, so a sale meets each type at most once.  Records are reduced to
-    one per join date first, which bounds the window by the calendar.  Sales are
-    summed per passenger and day before the join.  A passenger who holds two
-    types counts under both.
+    one per join date first, which bounds the window by the calendar.  Sales meet
+    the hashed periods as they are: few passengers fly twice a day, so sums per day
+    would be shuffled for nothing.  A passenger who holds two types counts under both.
     """
     kind = F.regexp_replace("membershiptypeid", "_[0-9]+$", "")
     records = (membership_scd.where(F.col("joindate") <= F.col("enddate"))
@@ -462,14 +462,14 @@ def ticket_sales_by_membership(fact_l0: DataFrame, membership_scd: DataFrame) ->
                .groupBy(F.col("passid").alias("holder"), "membershiptypeid", "period")
                .agg(F.min("joindate").alias("since"), F.max("enddate").alias("until"),
                     F.min("membershipname").alias("membershipname")))
-    sales = fact_l0.groupBy("passid", "dateid").agg(
-        F.sum("total_passengers").alias("tickets"), F.sum("total_paid_ticket").alias("paid"),
-        F.sum("total_agent_profit").alias("profit"))
-    held = sales.join(periods, (F.col("passid") == F.col("holder")) &
-                      F.col("dateid").between(F.col("since"), F.col("until")), "left")
-    per_passenger = held.groupBy("membershiptypeid", "passid").agg(
-        F.min("membershipname").alias("membershipname"), F.sum("tickets").alias("tickets"),
-        F.sum("paid").alias("paid"), F.sum("profit").alias("profit"))
+    held = fact_l0.select("passid", "dateid", "total_passengers", "total_paid_ticket", "total_agent_profit").join(
+        periods.hint("shuffle_hash"), (F.col("passid") == F.col("holder")) &
+        F.col("dateid").between(F.col("since"), F.col("until")), "left")
+    # Grouped by another expression than the join's key, the sums get a small shuffle of
+    # their own, and adaptive execution is free to split the guest account in the join.
+    per_passenger = held.groupBy("membershiptypeid", F.coalesce("holder", "passid").alias("passid")).agg(
+        F.min("membershipname").alias("membershipname"), F.sum("total_passengers").alias("tickets"),
+        F.sum("total_paid_ticket").alias("paid"), F.sum("total_agent_profit").alias("profit"))
     return per_passenger.groupBy("membershiptypeid").agg(
         F.min("membershipname").alias("membershipname"), F.count("passid").alias("passengers"),
         F.sum("tickets").cast("bigint").alias("tickets"),

@@ -143,3 +143,31 @@ def test_tickets_are_not_sorted_to_be_cleaned(spark):
         assert sorted(map(repr, kept.collect())) == want and len(want) == 2001
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_sales_meet_memberships_without_sums_per_day(spark):
+    """Sales are shuffled once by passenger, and the guest account's can be split."""
+    from starmart.plans.reports import ticket_sales_by_membership
+
+    src = _skewed_sources(spark)
+    records = spark.createDataFrame(
+        [("M1_1", "Blue", p, DAY(2010, 1, 1), DAY(2010, 6, 30)) for p in range(1, 200)],
+        "membershiptypeid string, membershipname string, passid long, joindate date, enddate date")
+    report = lambda: ticket_sales_by_membership(queries.fact_transaction_l0(spark, src), records)
+    want = sorted(map(repr, report().collect()))
+    assert len(want) == 2
+    before = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    for k, v in SKEW_CONF.items():
+        spark.conf.set(k, v)
+    try:
+        sales = report()
+        assert sorted(map(repr, sales.collect())) == want
+        plan = sales._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+        assert [line for line in plan.splitlines() if "ShuffledHashJoin(skew=true)" in line and "holder" in line]
+        assert not [line for line in plan.splitlines() if "hashpartitioning(passid" in line and "dateid" in line]
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
