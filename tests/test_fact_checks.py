@@ -167,6 +167,14 @@ def test_the_old_version_stays_until_the_new_one_is_complete(spark, scratch):
     assert [p.name for p in Path(scratch).iterdir()] == ["table"]
 
 
+def test_published_tables_are_stored_small(spark, scratch):
+    path = f"{scratch}/table"
+    for _ in range(2):  # written for the first time, then replaced
+        write_table(spark.range(5), path)
+        files = [p.name for p in Path(path).glob("*.parquet")]
+        assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
 def test_building_orphan_audits_starts_no_job(spark, sf0001):
     wh = Warehouse(spark, sf0001)
     tickets, flights = wh.raw("tickets"), wh.raw("flights")  # reading a schema starts a job
