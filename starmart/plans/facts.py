@@ -80,8 +80,10 @@ def membership_fact_l0(records_2: DataFrame, membershiptype: DataFrame,
     """New members and discounted fees per type, passenger, age and join date.
 
     Records are summed per type, passenger and date before they meet the
-    passenger table, which supplies the age."""
-    records = membership_records(records_2, membershiptype, promotion_2)
+    passenger table, which supplies the age.  They are dealt out by passenger once for
+    both.  Nearly every record is a sum of its own, so sums made before that would
+    only fill the memory of a task."""
+    records = dealt_by(membership_records(records_2, membershiptype, promotion_2), records_2.count(), "passid")
     per_member = records.groupBy("membershiptypeid", "passid", "joindate").agg(
         F.count("membershiptypeid").alias("total_members"),
         F.sum("fee").alias("total_membershipsales"))
@@ -175,12 +177,17 @@ def _agent_profit(paid: str = "paid", paid_tickets: str = "paid_tickets"):
     return F.when(F.col(paid_tickets) > 0, F.col(paid) - F.col("fare") * F.col(paid_tickets))
 
 
-def ticket_fact_rows(pairs: DataFrame, flights: DataFrame, passengers_2: DataFrame) -> DataFrame:
+def ticket_fact_rows(pairs: DataFrame, flights: DataFrame, passengers_2: DataFrame,
+                     tickets: DataFrame | None = None) -> DataFrame:
     """Detail fact rows from :func:`ticket_pair_totals`: each pair joins its
     passenger, then its flight context, whose many columns are thus never
-    shuffled with the pairs."""
-    joined = (join_passengers(pairs, passengers_2, "age", "nationality")
-              .join(flights.select(*FLIGHT_COLUMNS), "flightid"))
+    shuffled with the pairs.
+
+    Given the ``tickets`` that the pairs come from, the pairs are dealt out to meet the
+    flights, so that a task sorts a share of them that does not grow with the tickets."""
+    sold = join_passengers(pairs, passengers_2, "age", "nationality")
+    context = flights.select(*FLIGHT_COLUMNS)
+    joined = sold.join(context, "flightid") if tickets is None else join_flights(sold, context, tickets)
     return joined.select(
         "flightid", "airlineid", "passid", "age", "fare", F.col("flightdate").alias("dateid"),
         "nationality", "sourceairportid", "destairportid",
@@ -197,12 +204,30 @@ def transaction_fact_l0(tickets: DataFrame, flights: DataFrame,
 
     Pairs are totalled first, which spreads a crowded flight over its
     passengers and a busy passenger over their flights.  Each of the two joins
-    then has a shuffle of its own, which adaptive execution can split where one
-    flight or passenger holds a large share of the pairs.  Nearly every ticket is a
-    pair of its own, so tickets are dealt out as they are, which are fewer bytes than
-    their totals."""
+    then has a shuffle of its own: adaptive execution can split a passenger with a
+    large share of the pairs, and :func:`join_flights` such a flight.  Nearly every
+    ticket is a pair of its own, so tickets are dealt out as they are, which are fewer
+    bytes than their totals."""
     sold = dealt_by(tickets.select("flightid", "passid", "totalpaid"), tickets.count(), "flightid", "passid")
-    return ticket_fact_rows(ticket_pair_totals(sold), flights, passengers_2)
+    return ticket_fact_rows(ticket_pair_totals(sold), flights, passengers_2, tickets)
+
+
+def join_flights(pairs: DataFrame, flights: DataFrame, tickets: DataFrame) -> DataFrame:
+    """``pairs`` of flight and passenger with the columns of their flights, in
+    the order of the flights within each file that is written.
+
+    The more ``tickets``, the more tasks share the pairs.  The pairs of a flight with
+    more tickets than a task should have are cut into slices, and each slice meets a
+    copy of the flight.  There are few such flights, since each takes its
+    part of all tickets."""
+    per_flight = tickets.groupBy("flightid").agg(F.ceil(F.count(F.lit(1)) / GROUPED_ROWS).cast("int").alias("slices"))
+    crowded = F.broadcast(per_flight.where("slices > 1"))
+    slices = F.coalesce("slices", F.lit(1))
+    sliced = pairs.join(crowded, "flightid", "left").withColumn(
+        "slice", F.pmod(F.xxhash64("passid"), slices).cast("int")).drop("slices")
+    copies = flights.join(crowded, "flightid", "left").withColumn(
+        "slice", F.explode(F.sequence(F.lit(0), slices - 1))).drop("slices")
+    return dealt_by(sliced, tickets.count(), "flightid", "slice").join(copies, ["flightid", "slice"]).drop("slice")
 
 
 def dealt_by(rows: DataFrame, count: int, *keys: str) -> DataFrame:

@@ -4,8 +4,10 @@ and adaptive execution splits the skewed join partitions."""
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from minidata import DAY, D, write_sources
+from pyspark.sql import functions as F
 
 from starmart.plans import queries
 from starmart.sources import SOURCE_SCHEMAS
@@ -61,12 +63,12 @@ def test_facts_exact_under_skew_splitting(spark):
             plan = fact._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
             split = [line for line in plan.splitlines() if "Join(skew=true)" in line]
             # Tickets are not sorted to meet the passengers: the guest account's would fill one task's memory.
-            want = {("passid", "ShuffledHashJoin"), ("flightid", "SortMergeJoin")}
-            if name == "fact_transaction_l2":  # a flight has few groups, so they are dealt out and need no splitting
-                want = {("passid", "ShuffledHashJoin")}
-                assert [line for line in plan.splitlines() if "SortMergeJoin [flightid" in line]
-                assert [line for line in plan.splitlines()
-                        if "hashpartitioning(flightid" in line and "nationality" not in line and "BY_NUM" in line]
+            want = {("passid", "ShuffledHashJoin")}
+            # They are dealt out to meet the flights, so that a task sorts no more of them in a larger table.
+            dealt = "hashpartitioning(flightid" if name == "fact_transaction_l2" else "slice"
+            assert [line for line in plan.splitlines() if "SortMergeJoin [flightid" in line]
+            assert [line for line in plan.splitlines() if "hashpartitioning(flightid" in line and dealt in line
+                    and "nationality" not in line and "BY_NUM" in line]
             assert len(split) == len(want) and want == {
                 (key, join) for key in ("passid", "flightid") for join in ("ShuffledHashJoin", "SortMergeJoin")
                 for line in split if key in line.partition("]")[0] and join in line}
@@ -80,6 +82,41 @@ def test_facts_exact_under_skew_splitting(spark):
                 spark.conf.set(k, v)
 
 
+def test_detail_fact_cuts_a_crowded_flight_into_slices(spark, monkeypatch):
+    from starmart.plans import facts
+
+    src = _skewed_sources(spark)
+    want = sorted(map(repr, queries.fact_transaction_l0(spark, src).collect()))
+    monkeypatch.setattr(facts, "GROUPED_ROWS", 100)
+    before = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    for k in list(SKEW_CONF)[:2]:
+        spark.conf.set(k, "-1")
+    try:
+        fact = queries.fact_transaction_l0(spark, src)
+        tasks = Counter((row.flightid, row.task) for row in fact.withColumn("task", F.spark_partition_id()).collect())
+        crowded = [rows for (flight, _), rows in tasks.items() if flight == 1]
+        # Flight 1 has a third of all rows; no task gets more than a few slices of it.
+        assert len(crowded) >= 4 and max(crowded) < sum(crowded) / 2
+        assert len({task for _, task in tasks}) > 8
+        assert sorted(map(repr, fact.collect())) == want
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_join_records_are_dealt_out_once_before_they_are_summed(spark, monkeypatch, sf0001):
+    from starmart.plans import facts
+
+    want = sorted(map(repr, queries.fact_membership_l0(spark, sf0001).collect()))
+    monkeypatch.setattr(facts, "GROUPED_ROWS", 10)
+    fact = queries.fact_membership_l0(spark, sf0001)
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "joindate" in line]
+    assert not dealt and [line for line in plan.splitlines()
+                          if "hashpartitioning(passid" in line and "REPARTITION_BY_NUM" in line]
+    assert sorted(map(repr, fact.collect())) == want
+
+
 def test_summary_fact_deals_tickets_out_before_grouping_them(spark, monkeypatch):
     from starmart.plans import facts
 
