@@ -66,6 +66,17 @@ def test_a_year_survives_a_stopped_replacement(spark, scratch, monkeypatch, year
     assert not list(Path(path).glob("_pending*"))
 
 
+def test_rows_are_stored_by_year_where_they_lie(spark, scratch):
+    """Each task writes the rows it has, so no finished row is moved again."""
+    day = F.make_date(2010 + F.col("id") % 2, F.lit(1), F.lit(1))
+    rows = spark.range(0, 40, 1, 4).select(F.col("id").cast("int"), day.alias("day"))
+    yearly.write_by_year(rows, F.year("day"), f"{scratch}/facts")
+    files = spark.read.parquet(f"{scratch}/facts").groupBy("fact_year", F.input_file_name()).agg(
+        F.sort_array(F.collect_list("id")))
+    assert sorted(row[2] for row in files.collect()) == sorted(
+        list(range(start + odd, start + 10, 2)) for start in range(0, 40, 10) for odd in (0, 1))
+
+
 def test_all_years_survive_a_stopped_replacement(spark, scratch, monkeypatch):
     path = f"{scratch}/facts"
     schema = stored_years(spark, path)
